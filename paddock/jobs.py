@@ -205,3 +205,9 @@ def season_distinct_drivers_approx(spark: SparkSession, raw_root: str) -> DataFr
 def busiest_drivers_approx(spark: SparkSession, raw_root: str, share: float = 0.01) -> DataFrame:
     laps = RawFeed(spark, raw_root).table("lap_times").select("driverId")
     return heavy_hitters(laps, "driverId", share)
+
+
+# -- processed tables after every delivery (closed form) ----------------------------
+
+def replayed_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    return processed_table(spark, raw_root, "results")

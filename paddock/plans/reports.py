@@ -59,11 +59,14 @@ def ranked_teams(calculated: DataFrame, min_races: int = 100) -> DataFrame:
 
 
 def trend(calculated: DataFrame, entity: str, k: int, min_races: int) -> DataFrame:
-    """Season-by-season scoring of the all-time top ``k`` (ties included)."""
+    """Season-by-season scoring of the all-time top ``k`` (ties included).
+
+    Membership is SQL ``IN``: a NULL name is never part of the top set.
+    """
     kept = dominance(calculated, entity, min_races=min_races)
     top = top_k_with_ties(kept, ["avg_points"], k).select(entity)
     rows = calculated.alias("_c").join(
-        top.alias("_t"), F.col(f"_c.{entity}").eqNullSafe(F.col(f"_t.{entity}")), "left_semi"
+        top.alias("_t"), F.col(f"_c.{entity}") == F.col(f"_t.{entity}"), "left_semi"
     )
     agg = rows.groupBy("race_year", entity).agg(
         F.count(F.lit(1)).alias("total_races"),
