@@ -14,9 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from paddock.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from paddock.plans import analytics, audits, reports
+from paddock.plans import analytics, audits, pipeline, reports
+from paddock.plans import storage_jobs as S
+from paddock.plans.datasets import DATASETS as SPECS
+from paddock.plans.ingest import Warehouse
 from paddock.plans.replay import Replay
+from paddock.session import checkpoint_root, work_dir
 from paddock.sources.raw import RawFeed
 from paddock.sources.schemas import DATASETS
 
@@ -207,7 +213,110 @@ def busiest_drivers_approx(spark: SparkSession, raw_root: str, share: float = 0.
     return heavy_hitters(laps, "driverId", share)
 
 
-# -- processed tables after every delivery (closed form) ----------------------------
+# -- incremental loads into a warehouse -------------------------------------------------
+
+def warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A new warehouse folder under the session's shared checkpoint directory."""
+    return Warehouse(spark, work_dir(spark, purpose))
+
+
+def _load(name: str):
+    def job(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+        return S.load_table(warehouse(spark, f"ingest-{name}"), RawFeed(spark, raw_root), name, file_date)
+
+    job.__name__ = f"ingest_{name}"
+    job.__doc__ = f"Load one delivery (default: the last) of {name} into its processed table."
+    return job
+
+
+ingest_circuits = _load("circuits")
+ingest_races = _load("races")
+ingest_constructors = _load("constructors")
+ingest_drivers = _load("drivers")
+ingest_results = _load("results")
+ingest_pit_stops = _load("pit_stops")
+ingest_lap_times = _load("lap_times")
+ingest_qualifying = _load("qualifying")
+
+
+def ingest_delivery(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    """Load all eight datasets of one delivery (default: the last) on tables holding earlier ones."""
+    feed = RawFeed(spark, raw_root)
+    wh = warehouse(spark, "ingest-delivery")
+    dates = pipeline.delivery_dates(feed)
+    target = file_date or dates[-1]
+    for name in DATASETS:
+        if SPECS[name].mode == "upsert":
+            S.backfill(wh, feed, name, target)
+    return pipeline.ingest_delivery(wh, feed, target)
+
+
+def run_deliveries(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Apply every delivery in date order through all layers; row counts per date and table."""
+    return pipeline.run_deliveries(warehouse(spark, "run-deliveries"), RawFeed(spark, raw_root))
+
+
+def rebuild_layers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Empty both layers and replay every delivery; row counts per table."""
+    return pipeline.rebuild_layers(warehouse(spark, "rebuild-layers"), RawFeed(spark, raw_root))
+
+
+def replace_results_by_race(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    return S.replace_results_by_race(warehouse(spark, "replace-by-race"), RawFeed(spark, raw_root), file_date)
+
+
+def overwrite_result_partitions(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    return S.replace_results_by_race(warehouse(spark, "overwrite-partitions"), RawFeed(spark, raw_root), file_date,
+                                     by_partition=True)
 
-def replayed_results(spark: SparkSession, raw_root: str) -> DataFrame:
-    return processed_table(spark, raw_root, "results")
+
+def rescore_top_ten(spark: SparkSession, raw_root: str) -> DataFrame:
+    return S.rescore_top_ten(warehouse(spark, "rescore"), RawFeed(spark, raw_root))
+
+
+def delete_top_ten(spark: SparkSession, raw_root: str) -> DataFrame:
+    return S.delete_top_ten(warehouse(spark, "delete"), RawFeed(spark, raw_root))
+
+
+def results_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    return S.results_history(warehouse(spark, "history"), RawFeed(spark, raw_root))
+
+
+def results_as_of_version(spark: SparkSession, raw_root: str, version: int = 1) -> DataFrame:
+    return S.results_as_of_version(warehouse(spark, "as-of-version"), RawFeed(spark, raw_root), version)
+
+
+def results_as_of_time(spark: SparkSession, raw_root: str, instant=None) -> DataFrame:
+    return S.results_as_of_time(warehouse(spark, "as-of-time"), RawFeed(spark, raw_root), instant)
+
+
+def _work_database(spark: SparkSession) -> str:
+    """A catalog database whose managed tables live under the checkpoint root."""
+    location = f"{checkpoint_root(spark)}/paddock/catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS paddock_work LOCATION '{location}'")
+    return "paddock_work"
+
+
+def create_results_table_once(spark: SparkSession, raw_root: str, table: str | None = None) -> DataFrame:
+    """Save processed results as a new managed table; fails if the name is taken."""
+    name = table or f"{_work_database(spark)}.results_{uuid.uuid4().hex[:8]}"
+    return S.create_table_once(spark, replay(spark, raw_root).fact("results"), name)
+
+
+def external_results_table(spark: SparkSession, raw_root: str, table: str | None = None) -> DataFrame:
+    """Results files partitioned by race_id at a location, registered as an external table."""
+    results = replay(spark, raw_root).fact("results")
+    location = work_dir(spark, "external-results")
+    results.repartition("race_id").write.partitionBy("race_id").parquet(location)
+    name = table or f"{_work_database(spark)}.external_results_{uuid.uuid4().hex[:8]}"
+    table = S.external_table(spark, name, location, results.schema, "race_id")
+    return table.select(*results.columns)
+
+
+def results_by_team_partitions(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    """One delivery's raw results (default: the second) written by constructorId; rows per partition."""
+    feed = RawFeed(spark, raw_root)
+    dates = S.delivery_dates_of(feed, "results")
+    target = file_date or (dates[1] if len(dates) > 1 else dates[0])
+    rows = feed.delivery("results", target)
+    return S.write_partitioned_counts(rows, work_dir(spark, "results-by-team"), "constructorId")
