@@ -55,9 +55,12 @@ def split_conflicts(
     grouped = df.groupBy(version, *keys).agg(
         F.min(F.struct(*payload)).alias("_lo"), F.max(F.struct(*payload)).alias("_hi")
     )
-    bad = grouped.where(F.col("_lo") != F.col("_hi")).select(version).distinct()
-    rows = grouped.select(version, *keys, *[F.col(f"_lo.`{c}`").alias(c) for c in payload]).select(*df.columns)
-    return rows, bad
+    # Both outputs read the same min/max aggregate (rows also filter on it), so
+    # the plan shuffles the input once and reuses that exchange for both.
+    same = F.col("_lo") == F.col("_hi")
+    bad = grouped.where(~same).select(version).distinct()
+    rows = grouped.where(same).select(version, *keys, *[F.col(f"_lo.`{c}`").alias(c) for c in payload])
+    return rows.select(*df.columns), bad
 
 
 def conflicting_versions(df: DataFrame, keys: Sequence[str], version: str = "file_date") -> DataFrame:
