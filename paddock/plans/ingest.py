@@ -78,9 +78,8 @@ def ingest_dimension(wh: Warehouse, feed: RawFeed, name: str, file_date: str) ->
     spec = DATASETS[name]
     raw = feed.delivery(name, file_date)
     rows = stamp(spec.project(raw), spec, wh.data_source, wh.now)
-    staged = wh.stage(rows, name, file_date)
-    wh.processed.replace(staged, name)
-    n = staged.count()
+    wh.processed.replace(rows, name)
+    n = wh.processed.read(name).count()
     return LoadStatus(name, file_date, n, n, "Success")
 
 
