@@ -66,9 +66,10 @@ class Warehouse:
 
     def stage(self, df: DataFrame, dataset: str, file_date: str) -> DataFrame:
         """Write a cleaned batch once and continue from the stored copy."""
-        name = f"{dataset}/delivery-{file_date}"
-        self.staging.replace(df, name)
-        return self.staging.read(name)
+        path = self.staging.path(f"{dataset}/delivery-{file_date}")
+        df.write.mode("overwrite").parquet(path)
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 # -- processed layer ---------------------------------------------------------------
