@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, race_timestamp, run_time
-from paddock.operators.keyed import drop_versions, lowest_per_key, split_conflicts
+from paddock.operators.keyed import drop_versions, latest_per_key, lowest_per_key, split_conflicts
 
 STAMP_COLUMNS = ("data_source", "file_date", "ingestion_date")
 
@@ -207,7 +207,7 @@ def clean_batches(spec: Dataset, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned upsert batches of one or many deliveries, before stamping.
 
     Returns ``(rows, rejected)``. Results keep one row per (delivery, race,
-    driver), the lowest ``result_id``. Other facts collapse exact repeats;
+    driver), the lowest ``result_id``, then one row per merge key. Other facts collapse exact repeats;
     a delivery holding two different rows for one key is listed in
     ``rejected`` and none of its rows are returned. Rows with a NULL merge
     key are set aside first.
@@ -217,6 +217,9 @@ def clean_batches(spec: Dataset, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         projected = projected.where(F.col(c).isNotNull())
     if spec.batch_rule == "lowest_result":
         rows = lowest_per_key(projected, ["file_date", "race_id", "driver_id"], ["result_id"])
+        # One delivery can reuse a result id for two drivers of a race; the
+        # merge key then keeps one of them, the same one the replay keeps.
+        rows = latest_per_key(rows, ["file_date", *spec.keys], "file_date")
         rejected = rows.select("file_date").limit(0)
         return rows, rejected
     rows, rejected = split_conflicts(projected, spec.keys, "file_date")

@@ -18,6 +18,33 @@ def _read(filename: str) -> str:
     return resources.files(_PACKAGE).joinpath("sql", filename).read_text(encoding="utf-8")
 
 
+# Query name -> reference SQL file, where the name of the SQL differs.
+QUERY_SQL = {
+    "replace_results_by_race": "results_replaced_by_last_delivery",
+    "overwrite_result_partitions": "results_replaced_by_last_delivery",
+    "rescore_top_ten": "results_rescored_top_ten",
+    "delete_top_ten": "results_without_top_ten",
+    "results_as_of_version": "results_after_second_version",
+    "results_as_of_time": "results_after_second_version",
+    "results_history": "results_versions",
+    "results_by_team_partitions": "results_rows_per_team_second_delivery",
+    "register_raw_tables": "raw_rows_of_last_results_delivery",
+    "stream_pit_stops_per_delivery": "pit_stops_per_delivery",
+    "stream_results_upsert": "ingest_results",
+    "stream_lap_times_upsert": "ingest_lap_times",
+    "stream_driver_standings": "driver_standings",
+    "create_results_table_once": "ingest_results",
+    "external_results_table": "ingest_results",
+}
+
+
+def for_queries() -> dict[str, str]:
+    """Query name -> name of its reference SQL, for every query that has one."""
+    own = {n: n for n in available() if n not in set(QUERY_SQL.values()) - {"ingest_results", "ingest_lap_times",
+                                                                                "driver_standings"}}
+    return {**own, **QUERY_SQL}
+
+
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     names = [p.name[:-4] for p in resources.files(_PACKAGE).joinpath("sql").iterdir() if p.name.endswith(".sql")]
