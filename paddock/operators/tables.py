@@ -69,16 +69,24 @@ def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
-def check_keys(batch: DataFrame, keys: Sequence[str]) -> None:
-    """Raise before any write if a merge key is NULL or repeated in the batch."""
+def check_keys(batch: DataFrame, keys: Sequence[str]) -> int:
+    """Raise before any write if a merge key is NULL or repeated; return the batch size.
+
+    One aggregation answers both questions.
+    """
     null_key = None
     for k in keys:
         term = F.col(k).isNull()
         null_key = term if null_key is None else null_key | term
-    problems = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) | null_key)
-    bad = problems.limit(1).collect()
-    if bad:
-        raise BatchError(f"batch holds a NULL or repeated merge key {tuple(bad[0][k] for k in keys)}")
+    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    summary = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
+        F.count(F.when(null_key, F.lit(1))).alias("nulls"),
+    ).first()
+    if summary["most"] > 1 or summary["nulls"] > 0:
+        raise BatchError(f"batch holds a NULL or repeated merge key ({tuple(keys)})")
+    return int(summary["rows"])
 
 
 @dataclass
@@ -188,14 +196,13 @@ class TableStore:
         """
         if partition not in keys:
             raise ValueError("the partition column must be part of the merge key")
-        check_keys(batch, keys)
+        n_batch = check_keys(batch, keys)
         if not self.exists(name):
             self._write_new(batch, name, partition)
-            return WriteStats(rows_inserted=batch.count())
+            return WriteStats(rows_inserted=n_batch)
         schema, _ = self.layout(name)
         batch = batch.select(*schema.fieldNames())
         current = self.touched(name, batch)
-        n_batch = batch.count()
         if n_batch == 0:
             return WriteStats()
         updated = current.join(batch.select(*keys), list(keys), "left_semi").count()

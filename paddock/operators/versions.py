@@ -65,6 +65,7 @@ class VersionedTable:
         return self.store.read(self.commits_name)
 
     def next_version(self) -> int:
+        """The number the next commit gets (commits are few: one per delivery)."""
         if not self.has_history():
             return 0
         last = self.history().agg(F.max("version")).first()[0]

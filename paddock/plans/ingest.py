@@ -40,6 +40,8 @@ class LoadStatus:
     rows_written: int
     status: str
     detail: str = ""
+    rows_inserted: int = 0  # keys new to the table
+    table_rows: int | None = None  # the table's size after the step, when measured
 
 
 @dataclass
@@ -81,7 +83,7 @@ def ingest_dimension(wh: Warehouse, feed: RawFeed, name: str, file_date: str) ->
     rows = stamp(spec.project(raw), spec, wh.data_source, wh.now)
     wh.processed.replace(rows, name)
     n = wh.processed.read(name).count()
-    return LoadStatus(name, file_date, n, n, "Success")
+    return LoadStatus(name, file_date, n, n, "Success", table_rows=n)
 
 
 def ingest_fact(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> LoadStatus:
@@ -109,7 +111,8 @@ def ingest_fact(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> Load
         touched = wh.processed.touched("results", staged)
         repeated = audits.duplicate_result_keys(touched).count()
         detail = f"{repeated} (race, driver) pairs hold more than one result"
-    return LoadStatus(name, file_date, rows_read, stats.rows_written, "Success", detail)
+    return LoadStatus(name, file_date, rows_read, stats.rows_written, "Success", detail,
+                      rows_inserted=stats.rows_inserted)
 
 
 def upsert_fact(wh: Warehouse, name: str, batch: DataFrame, file_date: str) -> WriteStats:
@@ -157,7 +160,8 @@ def build_race_results(wh: Warehouse, file_date: str) -> LoadStatus:
     if rejected.limit(1).count():
         return LoadStatus("race_results", file_date, n, 0, "Failed", "two rows for one driver and race")
     stats = wh.presentation.upsert(staged, "race_results", P.RACE_RESULTS_KEY, "result_race_id")
-    return LoadStatus("race_results", file_date, n, stats.rows_written, "Success")
+    return LoadStatus("race_results", file_date, n, stats.rows_written, "Success",
+                      rows_inserted=stats.rows_inserted)
 
 
 def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
@@ -172,9 +176,11 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
     standings = build(rows)
     if not wh.presentation.exists(table):
         wh.presentation.create(standings, table, partition="race_year")
-        return LoadStatus(table, file_date, 0, wh.presentation.read(table).count(), "Success")
+        n = wh.presentation.read(table).count()
+        return LoadStatus(table, file_date, 0, n, "Success", table_rows=n)
     stats = wh.presentation.replace_partitions(standings, table)
-    return LoadStatus(table, file_date, 0, stats.rows_written, "Success")
+    n = wh.presentation.read(table).count()
+    return LoadStatus(table, file_date, 0, stats.rows_written, "Success", table_rows=n)
 
 
 def build_calculated(wh: Warehouse, file_date: str) -> LoadStatus:
@@ -193,14 +199,15 @@ def build_calculated(wh: Warehouse, file_date: str) -> LoadStatus:
         return LoadStatus(table, file_date, 0, 0, "Success")
     if not wh.presentation.exists(table):
         wh.presentation.create(batch, table, partition="race_id")
-        return LoadStatus(table, file_date, n, n, "Success")
+        return LoadStatus(table, file_date, n, n, "Success", rows_inserted=n)
     current = wh.presentation.touched(table, batch)
+    inserted = batch.join(current.select(*P.CALCULATED_KEY), list(P.CALCULATED_KEY), "left_anti").count()
     merged, _ = merge_columns(
         current, batch, P.CALCULATED_KEY, ["position", "points", "calculated_points"],
         on_update={"updated_date": stamp_time}, on_insert={"created_date": stamp_time},
     )
     wh.presentation._overwrite_partitions(merged, table)
-    return LoadStatus(table, file_date, n, n, "Success")
+    return LoadStatus(table, file_date, n, n, "Success", rows_inserted=inserted)
 
 
 def build_presentation(wh: Warehouse, file_date: str) -> list[LoadStatus]:
