@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class BatchError(ValueError):
@@ -91,10 +91,20 @@ def check_keys(batch: DataFrame, keys: Sequence[str]) -> int:
 
 @dataclass
 class TableStore:
-    """A folder of Parquet tables, one sub-folder per table."""
+    """A folder of Parquet tables, one sub-folder per table.
+
+    ``blocks`` maps a partition column to a block size. A table partitioned
+    on such a column is stored in blocks of consecutive values
+    (``<column>_block = floor(column / size)``) instead of one folder per
+    value, so a table keyed by race has a bounded number of folders however
+    many races it holds. The block column is physical only: reads return the
+    declared columns, and every change still rewrites only the blocks it
+    touches.
+    """
 
     spark: SparkSession
     root: str
+    blocks: dict = field(default_factory=dict)
     _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
@@ -107,26 +117,49 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_schema")
 
-    # -- schema ------------------------------------------------------------
-    def _save_schema(self, name: str, schema: StructType, partition: str | None) -> None:
-        doc = json.dumps({"schema": schema.jsonValue(), "partition": partition})
+    # -- layout ------------------------------------------------------------
+    def _save_layout(self, name: str, schema: StructType, partition: str | None, block: int | None) -> None:
+        doc = json.dumps({"schema": schema.jsonValue(), "partition": partition, "block": block})
         self.spark.createDataFrame([(doc,)], "doc string").coalesce(1).write.mode("overwrite").text(
             f"{self.path(name)}/_schema"
         )
-        self._schemas[name] = (schema, partition)
+        self._schemas[name] = (schema, partition, block)
 
-    def layout(self, name: str) -> tuple[StructType, str | None]:
-        """The declared schema and partition column of a stored table."""
+    def _layout(self, name: str) -> tuple[StructType, str | None, int | None]:
         if name not in self._schemas:
             doc = json.loads(self.spark.read.text(f"{self.path(name)}/_schema").first()[0])
-            self._schemas[name] = (StructType.fromJson(doc["schema"]), doc["partition"])
+            self._schemas[name] = (StructType.fromJson(doc["schema"]), doc["partition"], doc.get("block"))
         return self._schemas[name]
 
+    def layout(self, name: str) -> tuple[StructType, str | None]:
+        """The declared schema and (logical) partition column of a stored table."""
+        schema, partition, _ = self._layout(name)
+        return schema, partition
+
+    def _part(self, name: str) -> tuple[str | None, Column | None]:
+        """The physical partition column of a table and how it is computed."""
+        _, partition, block = self._layout(name)
+        if partition is None:
+            return None, None
+        if block:
+            return f"{partition}_block", F.floor(F.col(partition) / F.lit(int(block))).cast("bigint")
+        return partition, F.col(partition)
+
+    def _with_part(self, df: DataFrame, name: str) -> DataFrame:
+        _, partition, block = self._layout(name)
+        pcol, expr = self._part(name)
+        return df.withColumn(pcol, expr) if block else df
+
+    def _physical(self, name: str) -> DataFrame:
+        """The stored rows with the physical partition column."""
+        schema, partition, block = self._layout(name)
+        full = StructType(schema.fields + [StructField(self._part(name)[0], LongType())]) if block else schema
+        return self.spark.read.schema(full).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared column order and types."""
         schema, _ = self.layout(name)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*schema.fieldNames())
+        return self._physical(name).select(*schema.fieldNames())
 
     # -- whole-table writes ----------------------------------------------------
     def create(self, df: DataFrame, name: str, partition: str | None = None, if_absent: bool = False) -> bool:
@@ -143,50 +176,67 @@ class TableStore:
         self._write_new(df, name, partition)
 
     def _write_new(self, df: DataFrame, name: str, partition: str | None) -> None:
-        writer = (df.repartition(partition) if partition else df).write.mode("overwrite")
-        if partition:
-            writer = writer.partitionBy(partition)
+        block = self.blocks.get(partition) if partition else None
+        self._schemas[name] = (df.schema, partition, block)
+        pcol, _ = self._part(name)
+        out = self._with_part(df, name)
+        writer = (out.repartition(pcol) if pcol else out).write.mode("overwrite")
+        if pcol:
+            writer = writer.partitionBy(pcol)
         writer.parquet(self.path(name))
-        self._save_schema(name, df.schema, partition)
+        self._save_layout(name, df.schema, partition, block)
         self.refresh(name)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows, binding columns by position to the stored schema."""
-        schema, partition = self.layout(name)
+        schema, _ = self.layout(name)
+        pcol, _ = self._part(name)
         if len(df.columns) != len(schema.fields):
             raise ValueError(f"{name}: expected {len(schema.fields)} columns, got {len(df.columns)}")
         bound = df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
-        writer = bound.write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
+        writer = self._with_part(bound, name).write.mode("append")
+        if pcol:
+            writer = writer.partitionBy(pcol)
         writer.parquet(self.path(name))
         self.refresh(name)
 
     def _overwrite_partitions(self, df: DataFrame, name: str) -> None:
-        _, partition = self.layout(name)
+        pcol, _ = self._part(name)
         (
-            df.repartition(partition)
+            self._with_part(df, name)
+            .repartition(pcol)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(pcol)
             .parquet(self.path(name))
         )
         self.refresh(name)
 
     def _clear_partitions(self, name: str, values: list) -> None:
         """Leave the given partitions without rows, through Spark's overwrite."""
-        schema, partition = self.layout(name)
-        data_schema = StructType([f for f in schema.fields if f.name != partition])
+        schema, partition, block = self._layout(name)
+        pcol, _ = self._part(name)
+        data_schema = schema if block else StructType([f for f in schema.fields if f.name != partition])
         empty = self.spark.createDataFrame([], data_schema)
         for v in values:
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}={v}")
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{pcol}={v}")
         self.refresh(name)
 
     # -- keyed changes -----------------------------------------------------------
-    def touched(self, name: str, partitions: DataFrame) -> DataFrame:
-        """The stored rows of the listed partitions only."""
+    def _touched_parts(self, name: str, parts: DataFrame) -> DataFrame:
+        """Stored rows of the listed physical partitions (a one-column frame)."""
+        schema, _ = self.layout(name)
+        pcol, _ = self._part(name)
+        return self._physical(name).join(parts.distinct(), pcol, "left_semi").select(*schema.fieldNames())
+
+    def _parts_of(self, rows: DataFrame, name: str) -> DataFrame:
         _, partition = self.layout(name)
-        return self.read(name).join(partitions.select(partition).distinct(), partition, "left_semi")
+        pcol, _ = self._part(name)
+        return self._with_part(rows.select(partition).distinct(), name).select(pcol).distinct()
+
+    def touched(self, name: str, partitions: DataFrame) -> DataFrame:
+        """The stored rows sharing a partition with the given rows."""
+        return self._touched_parts(name, self._parts_of(partitions, name))
 
     def upsert(self, batch: DataFrame, name: str, keys: Sequence[str], partition: str) -> WriteStats:
         """Replace stored rows with the batch's keys, insert new keys, keep the rest.
@@ -211,8 +261,13 @@ class TableStore:
         return WriteStats(rows_inserted=n_batch - updated, rows_updated=updated)
 
     def replace_partitions(self, batch: DataFrame, name: str) -> WriteStats:
-        """Replace whole partitions present in the batch; others keep their files."""
-        schema, _ = self.layout(name)
+        """Replace whole partitions present in the batch; others keep their files.
+
+        With a block layout the batch's values replace theirs inside the block.
+        """
+        schema, partition, block = self._layout(name)
+        if block:
+            return self.replace_by_key(batch, name, partition)
         n = batch.count()
         if n:
             self._overwrite_partitions(batch.select(*schema.fieldNames()), name)
@@ -220,27 +275,28 @@ class TableStore:
 
     def replace_by_key(self, batch: DataFrame, name: str, column: str) -> WriteStats:
         """Delete every stored row whose ``column`` value is in the batch, then append it."""
-        schema, partition = self.layout(name)
+        schema, partition, block = self._layout(name)
         batch = batch.select(*schema.fieldNames())
         if batch.limit(1).count() == 0:
             return WriteStats()
-        if column == partition:
+        if column == partition and not block:
             return self.replace_partitions(batch, name)
         values = batch.select(column).distinct()
-        stored = self.read(name)
-        hit = stored.join(values, column, "left_semi").select(partition).distinct()
-        parts = hit.unionByName(batch.select(partition)).distinct()
-        current = self.touched(name, parts)
+        pcol, _ = self._part(name)
+        stored = self._physical(name)
+        hit = stored.join(values, column, "left_semi").select(pcol).distinct()
+        parts = hit.unionByName(self._parts_of(batch, name)).distinct()
+        current = self._touched_parts(name, parts)
         kept = current.join(values, column, "left_anti")
         self._overwrite_partitions(kept.unionByName(batch), name)
         return WriteStats(rows_inserted=batch.count())
 
     def update_where(self, name: str, condition: Column, assignments: Mapping[str, Column]) -> WriteStats:
         """Set columns on rows where ``condition`` is TRUE, rewriting only their partitions."""
-        schema, partition = self.layout(name)
-        stored = self.read(name)
-        parts = stored.where(condition).select(partition).distinct()
-        current = self.touched(name, parts)
+        schema, _ = self.layout(name)
+        pcol, _ = self._part(name)
+        parts = self._physical(name).where(condition).select(pcol).distinct()
+        current = self._touched_parts(name, parts)
         cond = F.coalesce(condition, F.lit(False))
         changed = current.withColumns(
             {c: F.when(cond, expr.cast(schema[c].dataType)).otherwise(F.col(c)) for c, expr in assignments.items()}
@@ -256,16 +312,16 @@ class TableStore:
         Touched partitions are rewritten with their remaining rows; a
         partition left with none is cleared as well.
         """
-        _, partition = self.layout(name)
-        stored = self.read(name)
+        pcol, _ = self._part(name)
         cond = F.coalesce(condition, F.lit(False))
-        parts = stored.where(cond).select(partition).distinct()
-        current = self.touched(name, parts)
+        parts = self._physical(name).where(cond).select(pcol).distinct()
+        current = self._touched_parts(name, parts)
         n = current.where(cond).count()
         if n == 0:
             return WriteStats()
         remaining = current.where(~cond)
-        emptied = parts.join(remaining.select(partition).distinct(), partition, "left_anti")
+        left = self._parts_of(remaining, name)
+        emptied = parts.join(left, pcol, "left_anti")
         # The emptied partitions are listed on the driver: only the ones this delete empties.
         empty_values = [r[0] for r in emptied.collect()]
         self._overwrite_partitions(remaining, name)

@@ -46,21 +46,29 @@ class LoadStatus:
 
 @dataclass
 class Warehouse:
-    """The processed and presentation layers stored under ``root``."""
+    """The processed and presentation layers stored under ``root``.
+
+    By default race-keyed tables get one partition per race id. With
+    ``race_block`` they are stored in blocks of consecutive race ids, which
+    bounds the number of folders on large tables while upserts still rewrite
+    only the blocks a delivery touches.
+    """
 
     spark: SparkSession
     root: str
     data_source: str = DEFAULT_SOURCE
     now: _dt.datetime | None = None
     versioned: tuple[str, ...] = ("results",)
+    race_block: int | None = None  # store race-keyed tables in blocks of this many race ids
     processed: TableStore = field(init=False)
     presentation: TableStore = field(init=False)
     staging: TableStore = field(init=False)
 
     def __post_init__(self) -> None:
         base = self.root.rstrip("/")
-        self.processed = TableStore(self.spark, f"{base}/processed")
-        self.presentation = TableStore(self.spark, f"{base}/presentation")
+        blocks = {"race_id": self.race_block, "result_race_id": self.race_block} if self.race_block else {}
+        self.processed = TableStore(self.spark, f"{base}/processed", blocks)
+        self.presentation = TableStore(self.spark, f"{base}/presentation", blocks)
         self.staging = TableStore(self.spark, f"{base}/_batches")
 
     def versions(self, name: str) -> VersionedTable:

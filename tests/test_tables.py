@@ -128,3 +128,27 @@ def test_three_day_merge_updates_only_chosen_columns(spark):
     assert got[7] == ("NAME7", d1, d2)
     assert got[12] == ("NAME12", d2, None)
     assert got[18] == ("NAME18", d3, None)
+
+
+def test_block_layout_gives_the_same_rows_as_one_partition_per_race(spark, tmp_path):
+    plain = TableStore(spark, str(tmp_path / "plain"))
+    blocked = TableStore(spark, str(tmp_path / "blocked"), blocks={"race_id": 25})
+    first = spark.createDataFrame(
+        [(1, 10, 1, 25.0), (2, 10, 2, 18.0), (3, 20, 1, 25.0), (4, 30, None, 0.0), (5, 31, 3, 15.0)], SCHEMA
+    )
+    steps = [
+        lambda s: s.upsert(spark.createDataFrame([(2, 10, 3, 15.0), (6, 20, 4, 12.0)], SCHEMA),
+                           "results", ["id", "race_id"], "race_id"),
+        lambda s: s.replace_partitions(spark.createDataFrame([(7, 20, 1, 25.0)], SCHEMA), "results"),
+        lambda s: s.update_where("results", F.col("position") <= 2, {"points": F.lit(11) - F.col("position")}),
+        lambda s: s.delete_where("results", F.col("position") <= 1),
+    ]
+    for store in (plain, blocked):
+        store.create(first, "results", partition="race_id")
+    assert rows(plain, "results") == rows(blocked, "results")
+    for step in steps:
+        step(plain)
+        step(blocked)
+        assert rows(plain, "results") == rows(blocked, "results")
+    assert set(list_partitions(spark, blocked.path("results"), "race_id_block")) == {"0", "1"}
+    assert blocked.read("results").columns == ["id", "race_id", "position", "points"]
