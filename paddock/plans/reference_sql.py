@@ -51,6 +51,12 @@ def available() -> list[str]:
     return sorted(n for n in names if n != "replay_layers")
 
 
+def with_layers(select: str) -> str:
+    """Any SELECT over the shared layers (for checks without a named query)."""
+    layers = "\n".join(line for line in _read("replay_layers.sql").splitlines() if not line.startswith("--"))
+    return f"WITH\n{layers}\n{select}"
+
+
 def reference_sql(name: str) -> str:
     """The full statement for one query: shared layers, then its SELECT."""
     layers = "\n".join(line for line in _read("replay_layers.sql").splitlines() if not line.startswith("--"))
