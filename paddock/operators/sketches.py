@@ -31,9 +31,8 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Seque
 
 def approx_distinct(*cols: str | Column) -> Column:
     """Estimated distinct count of one or more columns (an HLL sketch)."""
-    key = F.col(cols[0]) if len(cols) == 1 and isinstance(cols[0], str) else F.struct(*cols)
-    if len(cols) > 1:
-        key = F.xxhash64(*cols)
+    # One column is sketched as is; several are sketched through a 64-bit hash.
+    key = (F.col(cols[0]) if isinstance(cols[0], str) else cols[0]) if len(cols) == 1 else F.xxhash64(*cols)
     return F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_CONFIG_K))
 
 

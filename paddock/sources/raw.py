@@ -46,12 +46,3 @@ def deliveries(df: DataFrame) -> DataFrame:
 def last_delivery(df: DataFrame) -> Column:
     """The newest ``file_date`` of a table, as a lazy scalar subquery."""
     return df.select(F.max("file_date")).scalar()
-
-
-def nth_delivery(df: DataFrame, n: int) -> Column:
-    """The n-th (1-based) delivery date of a table, as a lazy scalar subquery.
-
-    Only the distinct dates are ordered, a set bounded by the delivery calendar.
-    """
-    dates = deliveries(df).orderBy("file_date").limit(n)
-    return dates.select(F.max("file_date")).scalar()
