@@ -196,9 +196,9 @@ def build_calculated(wh: Warehouse, file_date: str) -> LoadStatus:
     table = "calculated_race_results"
     if not wh.processed.exists("results"):
         return LoadStatus(table, file_date, 0, 0, "Success")
-    results = wh.processed.read("results").where(F.col("file_date") == F.lit(file_date))
     d = _delivery_dims(wh)
-    scored = P.scored_rows(results, d["races"], d["drivers"], d["constructors"]).drop("file_date")
+    scored = P.scored_rows_sql(wh.spark, wh.processed.read("results"), d["races"], d["drivers"], d["constructors"],
+                               file_date).drop("file_date")
     stamp_time = run_time(wh.now)
     batch = scored.withColumns({"created_date": stamp_time, "updated_date": F.lit(None).cast("timestamp")})
     batch = wh.stage(batch.select(*P.CALCULATED_COLUMNS), table, file_date)

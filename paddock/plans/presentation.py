@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score, run_time, wins_count
@@ -143,6 +143,30 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame, constr
     )
 
 
+SCORED_ROWS_SQL = """
+SELECT r.file_date, ra.race_year, te.name AS team_name, r.driver_id, dr.name AS driver_name, r.race_id,
+       r.position, CAST(r.points AS INT) AS points, CAST(11 - r.position AS INT) AS calculated_points
+FROM {results} r
+JOIN {drivers} dr ON dr.file_date = r.file_date AND dr.driver_id = r.driver_id
+JOIN {constructors} te ON te.file_date = r.file_date AND te.constructor_id = r.constructor_id
+JOIN {races} ra ON ra.file_date = r.file_date AND ra.race_id = r.race_id
+WHERE r.file_date = :file_date AND r.position <= 10
+"""
+
+
+def scored_rows_sql(spark: SparkSession, results: DataFrame, races: DataFrame, drivers: DataFrame,
+                    constructors: DataFrame, file_date: str, prefix: str = "scoring") -> DataFrame:
+    """:func:`scored_rows` for one delivery as SQL over named views.
+
+    The delivery date is a bound parameter, never pasted into the text.
+    """
+    names = {}
+    for role, df in (("results", results), ("races", races), ("drivers", drivers), ("constructors", constructors)):
+        names[role] = f"{prefix}_{role}"
+        df.createOrReplaceTempView(names[role])
+    return spark.sql(SCORED_ROWS_SQL.format(**names), args={"file_date": file_date})
+
+
 def calculated_race_results_state(scored: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Scored results after merging every delivery in date order.
 

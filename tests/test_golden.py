@@ -62,3 +62,19 @@ def test_top_one_keeps_only_the_leader(spark):
 def test_season_totals_of_an_empty_season(spark):
     row = reports.season_totals(race_results(spark), year=1999).first()
     assert (row.race_year, row.race_count, row.driver_count, row.total_points) == (1999, 0, 0, None)
+
+
+def test_scored_rows_sql_equals_dataframe_form(spark, data_dir):
+    import os
+
+    from paddock.plans.replay import Replay
+    from paddock.sources.raw import RawFeed
+
+    rp = Replay(RawFeed(spark, os.path.join(data_dir, "sf0.001")))
+    args = (rp.fact_batches("results"), rp.dimension_snapshots("races"), rp.dimension_snapshots("drivers"),
+            rp.dimension_snapshots("constructors"))
+    first = rp.fact_batches("results").agg(F.min("file_date")).first()[0]
+    want = P.scored_rows(*args).where(F.col("file_date") == first)
+    got = P.scored_rows_sql(spark, *args, file_date=first)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() > 0
