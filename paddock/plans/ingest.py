@@ -167,6 +167,11 @@ def build_race_results(wh: Warehouse, file_date: str) -> LoadStatus:
         return LoadStatus("race_results", file_date, 0, 0, "Success")
     if rejected.limit(1).count():
         return LoadStatus("race_results", file_date, n, 0, "Failed", "two rows for one driver and race")
+    if wh.presentation.exists("race_results"):
+        # Seasons of the rows this upsert replaces also change (a race can move season).
+        current = wh.presentation.touched("race_results", staged)
+        replaced = current.join(staged.select(*P.RACE_RESULTS_KEY), list(P.RACE_RESULTS_KEY), "left_semi")
+        wh.stage(replaced.select("race_year").distinct(), "replaced_seasons", file_date)
     stats = wh.presentation.upsert(staged, "race_results", P.RACE_RESULTS_KEY, "result_race_id")
     return LoadStatus("race_results", file_date, n, stats.rows_written, "Success",
                       rows_inserted=stats.rows_inserted)
@@ -179,7 +184,10 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
         return LoadStatus(table, file_date, 0, 0, "Success")
     rr = wh.presentation.read("race_results")
     seasons = P.touched_seasons(rr, file_date)
-    rows = rr.join(seasons, "race_year", "left_semi")
+    replaced = wh.staging.path(f"replaced_seasons/delivery-{file_date}")
+    if _exists(wh, replaced):
+        seasons = seasons.unionByName(wh.spark.read.parquet(replaced).select("race_year")).distinct()
+    rows = P.in_seasons(rr, seasons)
     build = P.driver_standings if kind == "driver" else P.constructor_standings
     standings = build(rows)
     if not wh.presentation.exists(table):
@@ -191,6 +199,12 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
     return LoadStatus(table, file_date, 0, stats.rows_written, "Success", table_rows=n)
 
 
+def _exists(wh: Warehouse, path: str) -> bool:
+    from paddock.operators.tables import path_exists
+
+    return path_exists(wh.spark, path)
+
+
 def build_calculated(wh: Warehouse, file_date: str) -> LoadStatus:
     """Merge the delivery's scored top-ten finishes, updating only scores on a match."""
     table = "calculated_race_results"

@@ -123,6 +123,15 @@ def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     return race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
 
 
+def in_seasons(df: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Rows of the listed seasons; a NULL season matches a listed NULL season.
+
+    The season list holds one row per season, a set bounded by the calendar.
+    """
+    listed = F.broadcast(seasons.select(F.col("race_year").alias("_season")).distinct())
+    return df.join(listed, df["race_year"].eqNullSafe(listed["_season"]), "left_semi")
+
+
 def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Top-ten finishes scored ``11 - position``; points truncated to int.
 
