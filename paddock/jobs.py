@@ -97,6 +97,16 @@ def driver_season_totals(spark: SparkSession, raw_root: str, year: int = 2020,
     return reports.driver_season_totals(replay(spark, raw_root).race_results(), year, driver_name)
 
 
+def driver_points_by_circuit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Races, points and wins of every driver at every circuit."""
+    return reports.driver_points_by_circuit(replay(spark, raw_root).race_results())
+
+
+def team_reliability(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Share of each team's cars classified per season."""
+    return reports.team_reliability(replay(spark, raw_root).race_results())
+
+
 def season_champions(spark: SparkSession, raw_root: str) -> DataFrame:
     rp = replay(spark, raw_root)
     return reports.season_champions(rp.driver_standings(), rp.constructor_standings())

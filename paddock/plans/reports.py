@@ -158,3 +158,27 @@ def drivers_by_nationality(drivers: DataFrame, nationality: str, n: int = 10) ->
     ``orderBy().limit()`` plans a top-k: each task keeps ``n`` rows.
     """
     return drivers.where(F.col("nationality") == F.lit(nationality)).orderBy("driver_id").limit(n)
+
+
+def driver_points_by_circuit(race_results: DataFrame) -> DataFrame:
+    """Per (driver, circuit location): races entered, points and wins over all seasons.
+
+    Shows where a driver scores; circuits are few, so the groups stay small.
+    """
+    return race_results.groupBy("driver_name", "circuit_location").agg(
+        F.count_distinct("result_race_id").alias("races"),
+        F.sum(F.col("points").cast("double")).alias("total_points"),
+        F.count(F.when(F.col("position") == 1, F.lit(1))).cast("bigint").alias("wins"),
+    )
+
+
+def team_reliability(race_results: DataFrame) -> DataFrame:
+    """Per (season, team): cars entered, cars classified and the classified share.
+
+    A car is classified when it has a finishing position.
+    """
+    agg = race_results.groupBy("race_year", "team").agg(
+        F.count(F.lit(1)).alias("cars"),
+        F.count("position").alias("classified"),
+    )
+    return agg.withColumn("classified_share", F.col("classified") / F.col("cars"))

@@ -7,7 +7,7 @@ res_clean AS (
            fastestLapSpeed AS fastest_lap_speed, file_date
     FROM results
 ),
-res_batch AS (
+res_dedup AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY file_date, race_id, driver_id
@@ -18,6 +18,18 @@ res_batch AS (
                      fastest_lap_speed NULLS FIRST) AS rn
         FROM res_clean) WHERE rn = 1
 ),
+res_batch AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY file_date, result_id, race_id
+            ORDER BY driver_id DESC NULLS LAST, constructor_id DESC NULLS LAST, number DESC NULLS LAST,
+                     grid DESC NULLS LAST, position DESC NULLS LAST, position_text DESC NULLS LAST,
+                     position_order DESC NULLS LAST, points DESC NULLS LAST, laps DESC NULLS LAST,
+                     time DESC NULLS LAST, milliseconds DESC NULLS LAST, fastest_lap DESC NULLS LAST,
+                     rank DESC NULLS LAST, fastest_lap_time DESC NULLS LAST,
+                     fastest_lap_speed DESC NULLS LAST) AS rn
+        FROM res_dedup) WHERE rn = 1
+),
 res_state AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
