@@ -28,6 +28,7 @@ from paddock.sources.schemas import DATASETS
 
 
 def replay(spark: SparkSession, raw_root: str, upto: str | None = None) -> Replay:
+    """The closed-form replay of every delivery (or those up to ``upto``) in ``raw_root``."""
     return Replay(RawFeed(spark, raw_root), upto)
 
 
@@ -41,18 +42,22 @@ def processed_table(spark: SparkSession, raw_root: str, name: str, upto: str | N
 # -- presentation tables ------------------------------------------------------
 
 def race_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Presentation race results after every delivery: each result with its race, circuit, driver and team."""
     return replay(spark, raw_root).race_results()
 
 
 def driver_standings(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Driver standings per season after every delivery: points, wins and rank (ties share, leave a gap)."""
     return replay(spark, raw_root).driver_standings()
 
 
 def constructor_standings(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Team standings per season after every delivery, every car's points counted."""
     return replay(spark, raw_root).constructor_standings()
 
 
 def calculated_race_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Top-ten finishes scored 11 minus position, merged delivery by delivery."""
     return replay(spark, raw_root).calculated_race_results()
 
 
@@ -60,40 +65,49 @@ def calculated_race_results(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def dominant_drivers(spark: SparkSession, raw_root: str, first: int = 2011, last: int = 2020,
                      min_races: int = 50) -> DataFrame:
+    """Drivers by average scored points per top-ten finish over a span of seasons (default 2011-2020)."""
     return reports.dominant_drivers(replay(spark, raw_root).calculated_race_results(), first, last, min_races)
 
 
 def dominant_teams(spark: SparkSession, raw_root: str, first: int | None = None, last: int | None = None,
                    min_races: int = 100) -> DataFrame:
+    """Teams by average scored points per top-ten finish over a span of seasons (default all)."""
     return reports.dominant_teams(replay(spark, raw_root).calculated_race_results(), first, last, min_races)
 
 
 def ranked_drivers(spark: SparkSession, raw_root: str, min_races: int = 50) -> DataFrame:
+    """All-time driver dominance with a rank by average scored points."""
     return reports.ranked_drivers(replay(spark, raw_root).calculated_race_results(), min_races)
 
 
 def ranked_teams(spark: SparkSession, raw_root: str, min_races: int = 100) -> DataFrame:
+    """All-time team dominance with a rank by average scored points."""
     return reports.ranked_teams(replay(spark, raw_root).calculated_race_results(), min_races)
 
 
 def top_driver_trend(spark: SparkSession, raw_root: str, k: int = 10, min_races: int = 50) -> DataFrame:
+    """Season-by-season scoring of the all-time top ``k`` drivers (ties included)."""
     return reports.top_driver_trend(replay(spark, raw_root).calculated_race_results(), k, min_races)
 
 
 def top_team_trend(spark: SparkSession, raw_root: str, k: int = 5, min_races: int = 100) -> DataFrame:
+    """Season-by-season scoring of the all-time top ``k`` teams (ties included)."""
     return reports.top_team_trend(replay(spark, raw_root).calculated_race_results(), k, min_races)
 
 
 def season_points_rank(spark: SparkSession, raw_root: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
+    """Drivers ranked within each listed season by total points alone."""
     return reports.season_points_rank(replay(spark, raw_root).race_results(), years)
 
 
 def season_totals(spark: SparkSession, raw_root: str, year: int = 2020) -> DataFrame:
+    """One season's distinct races, distinct drivers and total points."""
     return reports.season_totals(replay(spark, raw_root).race_results(), year)
 
 
 def driver_season_totals(spark: SparkSession, raw_root: str, year: int = 2020,
                          driver_name: str | None = None) -> DataFrame:
+    """Per driver in one season: total points and distinct races."""
     return reports.driver_season_totals(replay(spark, raw_root).race_results(), year, driver_name)
 
 
@@ -108,20 +122,24 @@ def team_reliability(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def season_champions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every season's rank-1 drivers and teams from the standings."""
     rp = replay(spark, raw_root)
     return reports.season_champions(rp.driver_standings(), rp.constructor_standings())
 
 
 def season_race_results(spark: SparkSession, raw_root: str, year: int = 2020) -> DataFrame:
+    """One season's race results through a named SQL view and a bound year parameter."""
     return reports.season_race_results(spark, replay(spark, raw_root).race_results(), year)
 
 
 def season_calendar(spark: SparkSession, raw_root: str, year: int = 2019) -> DataFrame:
+    """One season's races with circuit name, location and country (last delivery's snapshot)."""
     rp = replay(spark, raw_root)
     return reports.season_calendar(rp.dimension("races"), rp.dimension("circuits"), year)
 
 
 def round_circuit_races(spark: SparkSession, raw_root: str, round_: int = 1, circuit_id: int = 3) -> DataFrame:
+    """Processed races of one round at one circuit."""
     return reports.round_circuit_races(replay(spark, raw_root).dimension("races"), round_, circuit_id)
 
 
@@ -133,6 +151,7 @@ def most_common_nationality(drivers: DataFrame):
 
 def drivers_by_nationality(spark: SparkSession, raw_root: str, nationality: str | None = None,
                            n: int = 10) -> DataFrame:
+    """Up to ``n`` drivers of one nationality with the smallest ids (default: the most common nationality)."""
     drivers = replay(spark, raw_root).dimension("drivers")
     target = most_common_nationality(drivers) if nationality is None else nationality
     return reports.drivers_by_nationality(drivers, target, n)
@@ -141,34 +160,41 @@ def drivers_by_nationality(spark: SparkSession, raw_root: str, nationality: str
 # -- analytics -------------------------------------------------------------------
 
 def driver_lap_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per season and driver: laps, timed laps, mean and best lap time."""
     rp = replay(spark, raw_root)
     return analytics.driver_lap_pace(rp.fact("lap_times"), rp.dimension("races"), rp.dimension("drivers"))
 
 
 def race_fastest_laps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per race, the fastest timed lap and every driver who set it."""
     return analytics.race_fastest_laps(replay(spark, raw_root).fact("lap_times"))
 
 
 def pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per race and driver: stops, total and longest stationary time, last stop lap."""
     return analytics.pit_stop_summary(replay(spark, raw_root).fact("pit_stops"))
 
 
 def team_pit_stop_times(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per season and team: stops, exact median and fastest stop time."""
     rp = replay(spark, raw_root)
     return analytics.team_pit_stop_times(rp.fact("pit_stops"), rp.fact("results"), rp.dimension("races"),
                                          rp.dimension("constructors"))
 
 
 def qualifying_to_finish(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per season and driver: places gained from qualifying position to classified finish."""
     rp = replay(spark, raw_root)
     return analytics.qualifying_to_finish(rp.fact("qualifying"), rp.fact("results"), rp.dimension("races"))
 
 
 def lap_position_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per race and driver: places gained and lost lap to lap, and laps led."""
     return analytics.lap_position_changes(replay(spark, raw_root).fact("lap_times"))
 
 
 def standings_progression(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Driver standings after every race of each season."""
     rp = replay(spark, raw_root)
     return analytics.standings_progression(rp.race_results(), rp.dimension("races"))
 
@@ -176,23 +202,28 @@ def standings_progression(spark: SparkSession, raw_root: str) -> DataFrame:
 # -- audits ----------------------------------------------------------------------
 
 def profile_races(spark: SparkSession, raw_root: str) -> DataFrame:
+    """count, mean, sample stddev, min and max of the processed races' columns."""
     return audits.profile_columns(replay(spark, raw_root).dimension("races"))
 
 
 def duplicate_result_keys(spark: SparkSession, raw_root: str) -> DataFrame:
+    """(race, driver) pairs holding more than one processed result."""
     return audits.duplicate_result_keys(replay(spark, raw_root).fact("results"))
 
 
 def rows_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+    """race_results rows per race, newest race first."""
     return audits.rows_per_race(replay(spark, raw_root).race_results())
 
 
 def delivery_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw rows, distinct rows and repeats per dataset and delivery."""
     feed = RawFeed(spark, raw_root)
     return audits.delivery_row_counts({name: feed.table(name) for name in DATASETS})
 
 
 def orphan_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Processed results the presentation joins would drop, with the missing parts."""
     rp = replay(spark, raw_root)
     return audits.orphan_results(rp.fact("results"), rp.dimension("races"), rp.dimension("circuits"),
                                  rp.dimension("drivers"), rp.dimension("constructors"))
@@ -201,12 +232,14 @@ def orphan_results(spark: SparkSession, raw_root: str) -> DataFrame:
 # -- approximate aggregates --------------------------------------------------------
 
 def lap_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate median and 90th-percentile lap time per race, with exact lap counts."""
     laps = replay(spark, raw_root).fact("lap_times")
     q = approx_quantiles(laps, ["race_id"], "milliseconds", [0.5, 0.9], ["p50_ms", "p90_ms"])
     return q.select("race_id", F.col("_n").alias("laps"), "p50_ms", "p90_ms")
 
 
 def season_distinct_drivers_approx(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Estimated distinct drivers and cars per season from the lap times."""
     rp = replay(spark, raw_root)
     laps = rp.fact("lap_times").select("race_id", "driver_id").join(
         rp.dimension("races").select("race_id", "race_year"), "race_id"
@@ -219,6 +252,7 @@ def season_distinct_drivers_approx(spark: SparkSession, raw_root: str) -> DataFr
 
 
 def busiest_drivers_approx(spark: SparkSession, raw_root: str, share: float = 0.01) -> DataFrame:
+    """Drivers holding more than ``share`` of all raw lap rows, with their counts."""
     laps = RawFeed(spark, raw_root).table("lap_times").select("driverId")
     return heavy_hitters(laps, "driverId", share)
 
@@ -272,31 +306,38 @@ def rebuild_layers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def replace_results_by_race(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    """Retract and reload the races of a delivery (default: the last): delete their rows, append the batch."""
     return S.replace_results_by_race(warehouse(spark, "replace-by-race"), RawFeed(spark, raw_root), file_date)
 
 
 def overwrite_result_partitions(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    """Replace the race partitions of a delivery (default: the last) with its rows; others keep their files."""
     return S.replace_results_by_race(warehouse(spark, "overwrite-partitions"), RawFeed(spark, raw_root), file_date,
                                      by_partition=True)
 
 
 def rescore_top_ten(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Set points to 11 minus position for stored results placed tenth or better."""
     return S.rescore_top_ten(warehouse(spark, "rescore"), RawFeed(spark, raw_root))
 
 
 def delete_top_ten(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Delete stored results placed tenth or better; NULL positions stay."""
     return S.delete_top_ten(warehouse(spark, "delete"), RawFeed(spark, raw_root))
 
 
 def results_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One row per version of the processed results: delivery, operation, rows inserted and updated."""
     return S.results_history(warehouse(spark, "history"), RawFeed(spark, raw_root))
 
 
 def results_as_of_version(spark: SparkSession, raw_root: str, version: int = 1) -> DataFrame:
+    """The processed results as they stood after a version (default 1)."""
     return S.results_as_of_version(warehouse(spark, "as-of-version"), RawFeed(spark, raw_root), version)
 
 
 def results_as_of_time(spark: SparkSession, raw_root: str, instant=None) -> DataFrame:
+    """The processed results as they stood at an instant (default: the commit of version 1)."""
     return S.results_as_of_time(warehouse(spark, "as-of-time"), RawFeed(spark, raw_root), instant)
 
 
