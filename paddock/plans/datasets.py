@@ -215,6 +215,11 @@ def clean_batches(spec: Dataset, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     projected = spec.project(raw)
     for c in spec.required:
         projected = projected.where(F.col(c).isNotNull())
+    if spec.partition:
+        # Every grouping below (per delivery and key, then per key) and the
+        # per-race work downstream contains the race, so one hash shuffle on
+        # it serves them all instead of one shuffle per aggregation.
+        projected = projected.repartition(spec.partition)
     if spec.batch_rule == "lowest_result":
         rows = lowest_per_key(projected, ["file_date", "race_id", "driver_id"], ["result_id"])
         # One delivery can reuse a result id for two drivers of a race; the
