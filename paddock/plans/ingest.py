@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import run_time
 from paddock.operators.merge import merge_columns
-from paddock.operators.tables import BatchError, TableStore, WriteStats
+from paddock.operators.tables import BatchError, TableStore, WriteStats, path_exists
 from paddock.operators.versions import VersionedTable, with_ops
 from paddock.plans import audits
 from paddock.plans import presentation as P
@@ -185,7 +185,7 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
     rr = wh.presentation.read("race_results")
     seasons = P.touched_seasons(rr, file_date)
     replaced = wh.staging.path(f"replaced_seasons/delivery-{file_date}")
-    if _exists(wh, replaced):
+    if path_exists(wh.spark, replaced):
         seasons = seasons.unionByName(wh.spark.read.parquet(replaced).select("race_year")).distinct()
     rows = P.in_seasons(rr, seasons)
     build = P.driver_standings if kind == "driver" else P.constructor_standings
@@ -199,12 +199,6 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
     return LoadStatus(table, file_date, 0, stats.rows_written, "Success", table_rows=n)
 
 
-def _exists(wh: Warehouse, path: str) -> bool:
-    from paddock.operators.tables import path_exists
-
-    return path_exists(wh.spark, path)
-
-
 def build_calculated(wh: Warehouse, file_date: str) -> LoadStatus:
     """Merge the delivery's scored top-ten finishes, updating only scores on a match."""
     table = "calculated_race_results"
