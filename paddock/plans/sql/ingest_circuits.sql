@@ -1 +1 @@
-SELECT circuit_id, circuit_ref, name, location, country, latitude, longitude, altitude, file_date FROM circuits_last
+SELECT circuit_id, circuit_ref, name, location, country, latitude, longitude, altitude, 'racing-feed' AS data_source, file_date FROM circuits_last
