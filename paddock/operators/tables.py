@@ -156,6 +156,14 @@ class TableStore:
         full = StructType(schema.fields + [StructField(self._part(name)[0], LongType())]) if block else schema
         return self.spark.read.schema(full).parquet(self.path(name))
 
+    def stored(self, name: str) -> DataFrame:
+        """The stored rows as files are now, with the physical partition column.
+
+        Creating it lists the table's files once; pass it to the keyed changes
+        of one step so they share that listing.
+        """
+        return self._physical(name)
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared column order and types."""
         schema, _ = self.layout(name)
@@ -223,22 +231,24 @@ class TableStore:
         self.refresh(name)
 
     # -- keyed changes -----------------------------------------------------------
-    def _touched_parts(self, name: str, parts: DataFrame) -> DataFrame:
+    def _touched_parts(self, name: str, parts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Stored rows of the listed physical partitions (a one-column frame)."""
         schema, _ = self.layout(name)
         pcol, _ = self._part(name)
-        return self._physical(name).join(parts.distinct(), pcol, "left_semi").select(*schema.fieldNames())
+        base = self._physical(name) if stored is None else stored
+        return base.join(parts.distinct(), pcol, "left_semi").select(*schema.fieldNames())
 
     def _parts_of(self, rows: DataFrame, name: str) -> DataFrame:
         _, partition = self.layout(name)
         pcol, _ = self._part(name)
         return self._with_part(rows.select(partition).distinct(), name).select(pcol).distinct()
 
-    def touched(self, name: str, partitions: DataFrame) -> DataFrame:
+    def touched(self, name: str, partitions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The stored rows sharing a partition with the given rows."""
-        return self._touched_parts(name, self._parts_of(partitions, name))
+        return self._touched_parts(name, self._parts_of(partitions, name), stored)
 
-    def upsert(self, batch: DataFrame, name: str, keys: Sequence[str], partition: str) -> WriteStats:
+    def upsert(self, batch: DataFrame, name: str, keys: Sequence[str], partition: str,
+               stored: DataFrame | None = None) -> WriteStats:
         """Replace stored rows with the batch's keys, insert new keys, keep the rest.
 
         The partition column must be part of ``keys`` so that a key can only
@@ -252,7 +262,7 @@ class TableStore:
             return WriteStats(rows_inserted=n_batch)
         schema, _ = self.layout(name)
         batch = batch.select(*schema.fieldNames())
-        current = self.touched(name, batch)
+        current = self.touched(name, batch, stored)
         if n_batch == 0:
             return WriteStats()
         updated = current.join(batch.select(*keys), list(keys), "left_semi").count()

@@ -111,34 +111,42 @@ def ingest_fact(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> Load
         return LoadStatus(name, file_date, rows_read, 0, "Failed", "two different rows for one key")
     staged = wh.stage(stamp(batch, spec, wh.data_source, wh.now), name, file_date)
     try:
-        stats = upsert_fact(wh, name, staged, file_date)
+        stats, detail = upsert_fact(wh, name, staged, file_date)
     except BatchError as exc:
         return LoadStatus(name, file_date, rows_read, 0, "Failed", str(exc))
-    detail = ""
-    if name == "results":
-        touched = wh.processed.touched("results", staged)
-        repeated = audits.duplicate_result_keys(touched).count()
-        detail = f"{repeated} (race, driver) pairs hold more than one result"
     return LoadStatus(name, file_date, rows_read, stats.rows_written, "Success", detail,
                       rows_inserted=stats.rows_inserted)
 
 
-def upsert_fact(wh: Warehouse, name: str, batch: DataFrame, file_date: str) -> WriteStats:
-    """Upsert a stamped batch; record a version for versioned tables."""
+def upsert_fact(wh: Warehouse, name: str, batch: DataFrame, file_date: str) -> tuple[WriteStats, str]:
+    """Upsert a stamped batch; record a version for versioned tables.
+
+    The stored table is listed once and shared by the insert/update tagging,
+    the duplicate-key audit (computed on the merged rows before the write)
+    and the upsert itself.
+    """
     spec = DATASETS[name]
     versioned = name in wh.versioned
     first = wh.versions(name).next_version() == 0 if versioned else not wh.processed.exists(name)
+    stored = wh.processed.stored(name) if wh.processed.exists(name) else None
+    current = wh.processed.touched(name, batch, stored) if stored is not None else None
     ops = None
-    if versioned and not first:
+    if versioned and not first and current is not None:
         # Tag inserts and updates against the stored keys before they are rewritten.
-        tagged = with_ops(batch, wh.processed.touched(name, batch).select(*spec.keys), spec.keys)
+        tagged = with_ops(batch, current.select(*spec.keys), spec.keys)
         ops = wh.stage(tagged, f"{name}_ops", file_date)
-    stats = wh.processed.upsert(batch, name, spec.keys, spec.partition)
+    detail = ""
+    if name == "results":
+        merged = batch if current is None else current.join(
+            batch.select(*spec.keys), list(spec.keys), "left_anti").unionByName(batch.select(*current.columns))
+        repeated = audits.duplicate_result_keys(merged).count()
+        detail = f"{repeated} (race, driver) pairs hold more than one result"
+    stats = wh.processed.upsert(batch, name, spec.keys, spec.partition, stored)
     if versioned:
         if ops is None:
             ops = batch.withColumn("_op", F.lit("insert"))
         wh.versions(name).record(batch, ops, file_date, "CREATE" if first else "MERGE", stats)
-    return stats
+    return stats, detail
 
 
 def ingest_one(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> LoadStatus:
