@@ -35,6 +35,7 @@ QUERY_SQL = {
     "stream_driver_standings": "driver_standings",
     "create_results_table_once": "ingest_results",
     "external_results_table": "ingest_results",
+    "rebuild_layers": "table_sizes_after_every_delivery",
 }
 
 
