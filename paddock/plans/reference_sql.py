@@ -36,6 +36,7 @@ QUERY_SQL = {
     "create_results_table_once": "ingest_results",
     "external_results_table": "ingest_results",
     "rebuild_layers": "table_sizes_after_every_delivery",
+    "run_deliveries": "table_sizes_after_each_delivery",
 }
 
 
