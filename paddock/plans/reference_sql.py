@@ -37,6 +37,7 @@ QUERY_SQL = {
     "external_results_table": "ingest_results",
     "rebuild_layers": "table_sizes_after_every_delivery",
     "run_deliveries": "table_sizes_after_each_delivery",
+    "ingest_delivery": "load_status_of_last_delivery",
 }
 
 
