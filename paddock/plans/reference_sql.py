@@ -38,6 +38,7 @@ QUERY_SQL = {
     "rebuild_layers": "table_sizes_after_every_delivery",
     "run_deliveries": "table_sizes_after_each_delivery",
     "ingest_delivery": "load_status_of_last_delivery",
+    "driver_merge_days": "drivers_after_three_day_merge",
 }
 
 
