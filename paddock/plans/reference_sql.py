@@ -39,6 +39,8 @@ QUERY_SQL = {
     "run_deliveries": "table_sizes_after_each_delivery",
     "ingest_delivery": "load_status_of_last_delivery",
     "driver_merge_days": "drivers_after_three_day_merge",
+    "copy_merged_drivers": "driver_copy_after_three_day_merge",
+    "adopt_driver_copy": "driver_copy_after_three_day_merge",
 }
 
 
