@@ -41,6 +41,7 @@ QUERY_SQL = {
     "driver_merge_days": "drivers_after_three_day_merge",
     "copy_merged_drivers": "driver_copy_after_three_day_merge",
     "adopt_driver_copy": "driver_copy_after_three_day_merge",
+    "inferred_results_json": "results_of_first_delivery_as_inferred_json",
 }
 
 
