@@ -42,6 +42,7 @@ QUERY_SQL = {
     "copy_merged_drivers": "driver_copy_after_three_day_merge",
     "adopt_driver_copy": "driver_copy_after_three_day_merge",
     "inferred_results_json": "results_of_first_delivery_as_inferred_json",
+    "untyped_circuits_csv": "circuits_of_first_delivery_as_untyped_csv",
 }
 
 
