@@ -28,7 +28,27 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "▁"
 #: Words whose ids a task remembers before it lets go of those not met lately; long words count as several.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 500_000
+
+
+NONE = -1
+
+
+class _Characters(dict):
+    """Ids of single characters. One without a piece gets a new id when it is first met, and is spelt in byte pieces."""
+
+    def __init__(self, encoder: PieceEncoder, known: dict[str, int]):
+        super().__init__(known)
+        self.encoder = encoder
+        self.spelt: dict[int, list[int]] = {}
+
+    def __missing__(self, character: str) -> int:
+        new = self[character] = len(self.encoder.texts)
+        self.encoder.texts.append(character)
+        self.encoder.lengths.append(1)
+        self.encoder.shorter.append(NONE)
+        self.spelt[new] = [self.encoder.bytes[b] for b in character.encode()]
+        return new
 
 
 class PieceEncoder:
@@ -48,13 +68,23 @@ class PieceEncoder:
         rarest = min((self.scores[p] for p in words if len(p) > 1), default=0.0)
         if any(SPACE in p[1:] or "\n" in p for p in words) or any(self.scores[p] >= rarest for p in runs if len(p) > 1):
             raise ValueError("only models whose pieces stay within words and lines, with runs of spaces merged last, can be encoded word by word")
+        halves: dict[str, tuple[str, str]] = {}
+        reached = [piece for piece in words if len(piece) > 1 and self.merge(piece, halves) == [piece]]
+        #: By id: the text, its length, what the last merge joined, and the next shorter piece with which it begins.
+        self.texts = [self.library.id_to_piece(i) for i in range(size)]
+        self.lengths = [len(text) for text in self.texts]
+        self.halves, self.shorter = halves, [NONE] * size
+        self.characters = _Characters(self, {piece: i for piece, i in self.ids.items() if len(piece) == 1})
         self.pieces = ahocorasick.Automaton()
-        self.halves: dict[str, tuple[str, str]] = {}  # of each piece that merging can reach, what its last merge joined
-        for piece in words:
-            if len(piece) > 1 and self.merge(piece, self.halves) == [piece]:
-                self.pieces.add_word(piece, len(piece))
+        starts = set(reached)
+        for piece in reached:
+            self.pieces.add_word(piece, self.ids[piece])
+            begin = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in starts), None)
+            self.shorter[self.ids[piece]] = self.ids[begin] if begin else self.characters[piece[0]]
         self.pieces.make_automaton()
-        self.fitting: dict[str, bool] = {}
+        #: Characters that stand side by side in some piece; between any others a word can be cut.
+        self.adjacent = {piece[i : i + 2] for piece in reached for i in range(len(piece) - 1)}
+        self.fitting: dict[int, bool] = {}
         self.remembered: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.room = REMEMBERED_WORDS
@@ -76,18 +106,14 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def fits(self, left: str, right: str) -> bool:
+    def fits(self, first: int, second: int) -> bool:
         """True if merging both pieces' characters anew gives the two pieces again.
 
         Undoes the merges beside the seam, latest first: what meets at the seam must not have merged before them.
         """
-        seam = f"{left}\n{right}"
-        fit = self.fitting.get(seam)
-        if fit is not None:
-            return fit
+        left, right = self.texts[first], self.texts[second]
         scores, halves = self.scores, self.halves
-        across = scores.get(left + right)
-        fit = across is None
+        fit = left + right not in scores
         while fit and (len(left) > 1 or len(right) > 1):
             if len(right) == 1 or (len(left) > 1 and scores[left] < scores[right]):
                 undone, left = scores[left], halves[left][1]
@@ -97,58 +123,73 @@ class PieceEncoder:
                 undone, right = scores[right], halves[right][0]
                 across = scores.get(left + right)
                 fit = across is None or across < undone
-        if len(self.fitting) > REMEMBERED_WORDS:
+        if len(self.fitting) > 2 * REMEMBERED_WORDS:
             self.fitting.clear()
-        self.fitting[seam] = fit
+        self.fitting[first << 32 | second] = fit
         return fit
 
-    def split(self, word: str) -> list[str]:
-        """The pieces of a word; single characters stand for themselves, with or without a piece."""
-        n = len(word)
-        longest = [1] * n
-        for last, size in self.pieces.iter(word):
-            longest[last - size + 1] = size  # matches of one start come in order of length
-        failed = bytearray(n + 1)
-        found: list[str] = []
-        at, size = 0, longest[0] if n else 0
-        while at < n:
-            while size and (failed[at + size] or (found and not self.fits(found[-1], word[at : at + size]))):
-                size = self._shorter(word, at, size)
-            if size:
-                found.append(word[at : at + size])
-                at += size
-                size = longest[at] if at < n else 0
-            else:
+    def split(self, word: str) -> list[int]:
+        """The pieces of a word by id; characters without a piece have ids beyond the model's."""
+        lengths, shorter, fitting = self.lengths, self.shorter, self.fitting
+        longest = list(map(self.characters.__getitem__, word))
+        for last, piece in self.pieces.iter(word):
+            longest[last - lengths[piece] + 1] = piece  # matches of one start come in order of length
+        end = len(word)
+        failed = bytearray(end + 1)
+        found: list[int] = []
+        at, piece = 0, longest[0]
+        before = NONE
+        while True:
+            while piece != NONE:
+                if not failed[at + lengths[piece]]:
+                    if before == NONE:
+                        break
+                    fit = fitting.get(before << 32 | piece)
+                    if fit or (fit is None and self.fits(before, piece)):
+                        break
+                piece = shorter[piece]
+            if piece == NONE:
                 failed[at] = 1
-                size = len(found.pop())
-                at -= size
-        return found
-
-    def _shorter(self, word: str, at: int, size: int) -> int:
-        """Length of the next shorter piece that starts there; 0 if there is none."""
-        size -= 1
-        while size > 1 and word[at : at + size] not in self.pieces:
-            size -= 1
-        return size
+                piece = found.pop()
+                at -= lengths[piece]
+                before = found[-1] if found else NONE
+            else:
+                found.append(piece)
+                at += lengths[piece]
+                if at == end:
+                    return found
+                before, piece = piece, longest[at]
 
     def word_ids(self, segment: str) -> bytes:
         """Ids, as 32-bit integers, of what follows a space, or of a line break and what follows it."""
-        ids: list[int] = []
-        for piece in self.split(segment if segment[:1] == "\n" else SPACE + segment):
-            known = self.ids.get(piece)
-            if known is None:
-                ids.extend([self.bytes[b] for b in piece.encode()])
-            else:
-                ids.append(known)
-        return array("i", ids).tobytes()
+        found = self.split(segment if segment[:1] == "\n" else SPACE + segment)
+        if max(found) >= len(self.shorter) - len(self.characters.spelt):
+            spelt = self.characters.spelt
+            found = [i for piece in found for i in spelt.get(piece, (piece,))]
+        return array("i", found).tobytes()
+
+    def character_ids(self, character: str) -> bytes:
+        piece = self.characters[character]
+        return array("i", self.characters.spelt.get(piece, (piece,))).tobytes()
 
     def learn(self, segments: list[str]) -> dict[str, bytes]:
         """The ids of at least these segments. Those met lately are kept; the rest goes when there is no room."""
         if self.room < 0:
             self.earlier, self.remembered, self.room = self.remembered, {}, REMEMBERED_WORDS
-        known, earlier = self.remembered, self.earlier
+        known, earlier, adjacent = self.remembered, self.earlier, self.adjacent
         for segment in set(segments).difference(known):
-            known[segment] = earlier.get(segment) or self.word_ids(segment)
+            ids = earlier.get(segment)
+            if ids is None:
+                stem, mark = segment[:-1], segment[-1:]
+                if len(stem) > 1 and segment[-2:] not in adjacent:  # mostly a word and its full stop or comma
+                    ids = known.get(stem) or earlier.get(stem)
+                    if ids is None:
+                        ids = known[stem] = self.word_ids(stem)
+                        self.room -= 1 + len(stem) // 48
+                    ids += self.character_ids(mark)
+                else:
+                    ids = self.word_ids(segment)
+            known[segment] = ids
             self.room -= 1 + len(segment) // 48
         return known
 
