@@ -11,7 +11,7 @@ from paddock.session import work_dir
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write to the shared folder and read back, so that what follows neither repeats the work nor needs its executors."""
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -48,7 +48,7 @@ COMMON_SHINGLES = 1 << 20
 COUNTED_TOGETHER, REPORTED_FROM = 4_000_000, 4
 #: Slots of the map of nodes that are to be compared: bounds what is sent to tasks, 512 kB.
 SLOTS = 1 << 22
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class _WordHashes(dict):
@@ -61,7 +61,7 @@ _hashes = _WordHashes()
 
 
 def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles of a text."""
+    """Sorted 48-bit hashes of the distinct shingles of a text."""
     words = WORD.findall(lower_ascii(text)) if text else []
     if len(_hashes) > REMEMBERED_WORDS:
         _hashes.clear()
@@ -71,7 +71,33 @@ def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
     for k in range(min(len(words), size)):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[k : k + n]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return np.unique(mixed ^ (mixed >> np.uint64(31)))
+    return np.unique((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(16))
+
+
+def packed(hashes: np.ndarray) -> bytes:
+    """Hashes byte by byte: all highest bytes first. Sorted hashes then compress well."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+
+
+def unpacked(blob: bytes) -> np.ndarray:
+    n = len(blob) // 6
+    hashes = np.zeros((n, 8), np.uint8)
+    hashes[:, 2:] = np.frombuffer(blob, np.uint8).reshape(6, n).T
+    return hashes.view(">u8").ravel().astype(np.uint64)
+
+
+def parities(hashes: np.ndarray) -> bytes:
+    """A bitmap of about four bits per element; a bit tells whether an odd number of elements fell on it."""
+    bits = max(64, 1 << int(4 * len(hashes) - 1).bit_length()) if len(hashes) else 64
+    return np.packbits(np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound on the elements that only one of the two sets has: each odd bit needs one."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def needed_overlap(total: int, percent: int = PERCENT) -> int:
@@ -88,7 +114,7 @@ def partner_sizes(n: int, percent: int = PERCENT) -> range:
     return range(-(-percent * n // 100), 100 * n // percent + 1)
 
 
-SETS = StructType([StructField("n", IntegerType()), StructField("node", LongType()), StructField("shingles", BinaryType())])
+SETS = StructType([StructField("n", IntegerType()), StructField("node", LongType()), StructField("shingles", BinaryType()), StructField("parities", BinaryType())])
 
 
 @F.pandas_udf(SETS)
@@ -96,7 +122,7 @@ def shingled(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         found = shingle_set(text)
-        rows.append((len(found), np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64), found.tobytes()))
+        rows.append((len(found), np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64), packed(found), parities(found)))
     return pd.DataFrame(rows, columns=SETS.names)
 
 
@@ -110,7 +136,7 @@ def _frequent(batches):
     parts, held = [], 0
     for batch in batches:
         for blob in batch["shingles"]:
-            parts.append(np.frombuffer(blob, np.uint64))
+            parts.append(unpacked(blob))
             held += len(parts[-1])
             if held >= COUNTED_TOGETHER:
                 yield counted(parts)
@@ -139,7 +165,7 @@ def list_entries(sets: DataFrame, smallest: int, percent: int = PERCENT) -> Data
         for batch in batches:
             shingle, position, node, size = [], [], [], []
             for n, of, blob in zip(batch["n"], batch["node"], batch["shingles"]):
-                found, first = np.frombuffer(blob, np.uint64), prefix_length(n, percent)
+                found, first = unpacked(blob), prefix_length(n, percent)
                 if len(names):
                     at = np.minimum(np.searchsorted(names, found), len(names) - 1)
                     known = names[at] == found
@@ -164,7 +190,7 @@ def subset_links(sets: DataFrame, boundary: int, percent: int = PERCENT) -> Data
         for batch in batches:
             rows = []
             for n, node, blob in zip(batch["n"], batch["node"], batch["shingles"]):
-                found = np.frombuffer(blob, np.uint64).tolist()
+                found = unpacked(blob).tolist()
                 for m in partner_sizes(n, percent):
                     if 0 < m <= boundary:
                         sizes = min(n, m), max(n, m)
@@ -183,10 +209,10 @@ def size_boundary(sets: DataFrame, percent: int = PERCENT) -> int:
     """The largest size whose sets list subsets, chosen so that subsets and scanned list entries are fewest."""
 
     @F.pandas_udf("array<long>")
-    def unpacked(blobs: pd.Series) -> pd.Series:
-        return blobs.map(lambda blob: np.frombuffer(blob, np.int64))
+    def elements(blobs: pd.Series) -> pd.Series:
+        return blobs.map(lambda blob: unpacked(blob).astype(np.int64))
 
-    small = sets.where(F.col("n").between(1, SMALL_AT_MOST)).dropDuplicates(["node"]).select("n", F.explode(unpacked("shingles")).alias("shingle"))
+    small = sets.where(F.col("n").between(1, SMALL_AT_MOST)).dropDuplicates(["node"]).select("n", F.explode(elements("shingles")).alias("shingle"))
     per_shingle = small.groupBy("shingle", "n").count()
     length = per_shingle.groupBy("shingle").agg(F.sum("count").alias("length"))
     sizes = {r["n"]: r for r in per_shingle.join(length, "shingle").groupBy("n").agg(F.sum("count").alias("entries"), F.sum(F.col("count") * F.col("length")).alias("scanned")).collect()}
@@ -200,28 +226,41 @@ def size_boundary(sets: DataFrame, percent: int = PERCENT) -> int:
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs whose whole sets are alike enough."""
-    slot = lambda node: F.pmod(node, F.lit(SLOTS))
-    taken = np.zeros(SLOTS, bool)
-    taken[pairs.select(slot(F.col("a")).alias("s")).union(pairs.select(slot(F.col("b")))).distinct().toPandas()["s"].to_numpy(np.int64)] = True
-    slots = pairs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+    """The pairs whose whole sets are alike enough. Bitmaps first rule out pairs that can't be; whole sets are compared for the rest."""
 
     @F.pandas_udf(BooleanType())
-    def wanted(at: pd.Series) -> pd.Series:
-        return pd.Series(slots.value[at // 8] >> (7 - at % 8).astype(np.uint8) & 1 == 1)
+    def possible(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([2 * percent * (i + j) <= (100 + percent) * (i + j - least_difference(x, y)) for i, j, x, y in zip(n, m, a, b)], dtype=bool)
 
     @F.pandas_udf(BooleanType())
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         rows = []
         for x, y in zip(a, b):
-            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+            both = np.sort(np.concatenate([unpacked(x), unpacked(y)]))
             common = int((both[1:] == both[:-1]).sum())
             rows.append(100 * common >= percent * (len(both) - common))
         return pd.Series(rows, dtype=bool)
 
-    nodes = sets.where(wanted(slot(F.col("node")))).select("node", "shingles").dropDuplicates(["node"])
-    left, right = nodes.toDF("a", "x"), nodes.toDF("b", "y")
-    return pairs.join(left, "a").join(right, "b").where(alike("x", "y")).select("a", "b")
+    bitmaps = _of_nodes(sets, pairs, "n", "parities")
+    near = stored(
+        pairs.join(bitmaps.toDF("a", "n", "x"), "a").join(bitmaps.toDF("b", "m", "y"), "b").where(possible("n", "m", "x", "y")).select("a", "b"), "set-pairs"
+    )
+    whole = _of_nodes(sets, near, "shingles")
+    return near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b")
+
+
+def _of_nodes(sets: DataFrame, pairs: DataFrame, *columns: str) -> DataFrame:
+    """One row for each node of the pairs, and some of others: a small map leaves out most nodes before they are shuffled."""
+    slot = lambda node: F.pmod(node, F.lit(SLOTS))
+    taken = np.zeros(SLOTS, bool)
+    taken[pairs.select(slot(F.col("a")).alias("s")).union(pairs.select(slot(F.col("b")))).distinct().toPandas()["s"].to_numpy(np.int64)] = True
+    slots = pairs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+
+    @F.pandas_udf(BooleanType())
+    def wanted(at: pd.Series) -> pd.Series:
+        return pd.Series(slots.value[at // 8] >> (7 - at % 8).astype(np.uint8) & 1 == 1)
+
+    return sets.where(wanted(slot(F.col("node")))).select("node", *columns).dropDuplicates(["node"])
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
