@@ -70,10 +70,11 @@ class Vocabulary:
         def symbol(words: pd.Series) -> pd.Series:
             return words.map(shared_symbol).astype("int32")
 
-        sums = counts.where(~F.col("word").isin(END)).join(F.broadcast(head[["word"]][: OWN_SYMBOLS - 1].pipe(counts.sparkSession.createDataFrame, "word string")), "word", "left_anti")
         self.shared = np.zeros((SYMBOLS, 2))
-        for s, n, v in sums.groupBy(symbol("word")).agg(F.sum("n"), F.count("*")).collect():  # at most SHARED_SYMBOLS rows
+        for s, n, v in counts.groupBy(symbol("word")).agg(F.sum("n"), F.count("*")).collect():  # at most SHARED_SYMBOLS rows
             self.shared[s] = n, v
+        for word in own & self.words.keys():
+            self.shared[shared_symbol(word)] -= self.counts[self.words[word]], 1
         self.symbols = np.array([i if w in own and i < OWN_SYMBOLS else OWN_SYMBOLS - 1 if w == END else shared_symbol(w) for w, i in self.words.items()], np.int64)
         self.within = np.where(self.symbols < OWN_SYMBOLS, 0.0, np.log10((self.counts + 0.5) / self._room(self.symbols)))
 
