@@ -296,13 +296,16 @@ def ingest_delivery(spark: SparkSession, raw_root: str, file_date: str | None =
 
 
 def run_deliveries(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Apply every delivery in date order through all layers; row counts per date and table."""
-    return pipeline.run_deliveries(warehouse(spark, "run-deliveries"), RawFeed(spark, raw_root))
+    """Load a new warehouse: history in one pass, the last delivery step by step; row counts per date and table."""
+    wh, feed = warehouse(spark, "run-deliveries"), RawFeed(spark, raw_root)
+    if history := pipeline.delivery_dates(feed)[:-1]:
+        pipeline.catch_up(wh, feed, history)
+    return pipeline.run_deliveries(wh, feed)
 
 
 def rebuild_layers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Empty both layers and replay every delivery; row counts per table."""
-    return pipeline.rebuild_layers(warehouse(spark, "rebuild-layers"), RawFeed(spark, raw_root))
+    return pipeline.rebuild_layers(warehouse(spark, "rebuild-layers"), RawFeed(spark, raw_root), history_at_once=True)
 
 
 def replace_results_by_race(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:

@@ -188,7 +188,8 @@ class TableStore:
         self._schemas[name] = (df.schema, partition, block)
         pcol, _ = self._part(name)
         out = self._with_part(df, name)
-        writer = (out.repartition(pcol) if pcol else out).write.mode("overwrite")
+        # Static: the session's dynamic mode would keep old partitions that the new rows don't name.
+        writer = (out.repartition(pcol) if pcol else out).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if pcol:
             writer = writer.partitionBy(pcol)
         writer.parquet(self.path(name))

@@ -83,6 +83,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """count, mean, sample stddev, min and max per numeric or text column.
 
     ``describe()`` is one global aggregation with partial aggregates; it
-    skips timestamps and prints every value as text.
+    skips timestamps and prints every value as text. Text that looks like
+    numbers has no mean or stddev.
     """
-    return df.describe()
+    of_numbers = F.col("summary").isin("mean", "stddev")
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    return df.describe().withColumns({c: F.when(~of_numbers, F.col(f"`{c}`")) for c in text})

@@ -203,6 +203,22 @@ def quarantined(spec: Dataset, projected: DataFrame) -> DataFrame:
     return projected.where(cond)
 
 
+def set_aside_rows(spec: Dataset, raw: DataFrame) -> DataFrame | None:
+    """Rows of a delivery that its load leaves out though no equal row is loaded; None where the rules leave none.
+
+    These are rows without a required key, and results of a race that share
+    their result id with the result of another driver that is loaded.
+    """
+    if spec.required:
+        return quarantined(spec, spec.project(raw))
+    if spec.batch_rule != "lowest_result":
+        return None
+    per_driver = lowest_per_key(spec.project(raw), ["file_date", "race_id", "driver_id"], ["result_id"])
+    loaded = latest_per_key(per_driver, ["file_date", *spec.keys], "file_date").alias("loaded")
+    same = [F.col(f"one.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in ("file_date", "race_id", "driver_id", "result_id")]
+    return per_driver.alias("one").join(loaded, same, "left_anti")
+
+
 def clean_batches(spec: Dataset, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned upsert batches of one or many deliveries, before stamping.
 

@@ -25,7 +25,7 @@ from paddock.operators.tables import BatchError, TableStore, WriteStats, path_ex
 from paddock.operators.versions import VersionedTable, with_ops
 from paddock.plans import audits
 from paddock.plans import presentation as P
-from paddock.plans.datasets import DATASETS, clean_batches, stamp
+from paddock.plans.datasets import DATASETS, clean_batches, set_aside_rows, stamp
 from paddock.plans.replay import DEFAULT_SOURCE
 from paddock.sources.raw import RawFeed
 
@@ -79,7 +79,15 @@ class Warehouse:
         path = self.staging.path(f"{dataset}/delivery-{file_date}")
         df.write.mode("overwrite").parquet(path)
         self.spark.catalog.refreshByPath(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        staged = self.spark.read.schema(df.schema).parquet(path)
+        # True for every row; as a filter on the batch it lets a join with a stored table prune that table's partitions.
+        return staged.where(F.col("file_date") == F.lit(file_date)) if "file_date" in df.columns else staged
+
+    def set_aside(self, df: DataFrame, dataset: str, file_date: str) -> int:
+        """Store rows that a load leaves out, for a later look; returns how many there are."""
+        path = self.staging.path(f"{dataset}_set_aside/delivery-{file_date}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).count()
 
 
 # -- processed layer ---------------------------------------------------------------
@@ -109,6 +117,9 @@ def ingest_fact(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> Load
     batch, rejected = clean_batches(spec, raw)
     if rejected.limit(1).count():
         return LoadStatus(name, file_date, rows_read, 0, "Failed", "two different rows for one key")
+    left_out = set_aside_rows(spec, raw)
+    if left_out is not None:
+        wh.set_aside(left_out, name, file_date)
     staged = wh.stage(stamp(batch, spec, wh.data_source, wh.now), name, file_date)
     try:
         stats, detail = upsert_fact(wh, name, staged, file_date)
@@ -171,10 +182,11 @@ def build_race_results(wh: Warehouse, file_date: str) -> LoadStatus:
     accepted, rejected = P.race_results_batches(enriched)
     staged = wh.stage(accepted.select(*P.RACE_RESULTS_COLUMNS), "race_results", file_date)
     n = staged.count()
-    if n == 0:
-        return LoadStatus("race_results", file_date, 0, 0, "Success")
     if rejected.limit(1).count():
         return LoadStatus("race_results", file_date, n, 0, "Failed", "two rows for one driver and race")
+    wh.set_aside(enriched.where(F.col("driver_name").isNull()), "race_results", file_date)
+    if n == 0:
+        return LoadStatus("race_results", file_date, 0, 0, "Success")
     if wh.presentation.exists("race_results"):
         # Seasons of the rows this upsert replaces also change (a race can move season).
         current = wh.presentation.touched("race_results", staged)

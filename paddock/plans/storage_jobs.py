@@ -57,6 +57,9 @@ def load_table(wh: Warehouse, feed: RawFeed, name: str, file_date: str | None =
     if DATASETS[name].mode == "upsert":
         backfill(wh, feed, name, target)
     ingest_one(wh, feed, name, target)
+    if not wh.processed.exists(name):  # a first delivery that was rejected leaves no table
+        spec = DATASETS[name]
+        return stamp(spec.project(feed.delivery(name, target)), spec, wh.data_source, wh.now).limit(0)
     return wh.processed.read(name)
 
 

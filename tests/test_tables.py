@@ -152,3 +152,13 @@ def test_block_layout_gives_the_same_rows_as_one_partition_per_race(spark, tmp_p
         assert rows(plain, "results") == rows(blocked, "results")
     assert set(list_partitions(spark, blocked.path("results"), "race_id_block")) == {"0", "1"}
     assert blocked.read("results").columns == ["id", "race_id", "position", "points"]
+
+
+def test_replacing_a_partitioned_table_drops_its_old_partitions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    rows = lambda *races: spark.createDataFrame([(r, 1.0) for r in races], "race_id long, points double")
+    store.replace(rows(1, 2, 3), "results", "race_id")
+    store.replace(rows(3, 4), "results", "race_id")
+    assert sorted(r["race_id"] for r in store.read("results").collect()) == [3, 4]
+    store.replace(rows(), "results", "race_id")
+    assert store.read("results").isEmpty()
