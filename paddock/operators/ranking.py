@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -37,15 +37,33 @@ def rank_by_levels(
     rank_col: str = "rank",
     descending: bool = True,
 ) -> DataFrame:
-    """Add ``rank_col``: SQL RANK() within ``partition_by`` by ``order_by``."""
+    """Add ``rank_col``: SQL RANK() within ``partition_by`` by ``order_by``, whose first column is numeric.
+
+    Levels are counted in bands of similar values, each in a task of its own;
+    the rows of better bands are added from a table with one row per band.
+    """
     keys = list(partition_by) + list(order_by)
-    levels = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*partition_by).orderBy(*_order(order_by, descending))
-    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = levels.withColumn(rank_col, (F.sum("_n").over(w) - F.col("_n") + 1).cast("int")).drop("_n")
+    within = [*partition_by, "_band"]
+    levels = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", _band(order_by[0]))
+    bands = levels.groupBy(*within).agg(F.sum("_n").alias("_n"))
+    better_bands = _rows_before(Window.partitionBy(*partition_by).orderBy(*_order(["_band"], descending)))
+    bands = bands.withColumn("_in_better_bands", better_bands).drop("_n")
+    better_levels = _rows_before(Window.partitionBy(*within).orderBy(*_order(order_by, descending)))
+    levels = _join_levels(levels.withColumn("_better", better_levels), bands, within, ["_in_better_bands"])
+    levels = levels.withColumn(rank_col, (F.col("_in_better_bands") + F.col("_better") + 1).cast("int"))
     return _join_levels(df, levels, keys, [rank_col])
 
 
+def _band(column: str) -> Column:
+    """A number that never falls as the value grows; values of one sign share at most some 180,000 of them."""
+    value = F.col(column).cast("double")
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 256)
+
+
+def _rows_before(window: WindowSpec) -> Column:
+    return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def top_k_with_ties(
     df: DataFrame, order_by: Sequence[str], k: int, rank_col: str = "rank", descending: bool = True
 ) -> DataFrame:

@@ -228,7 +228,8 @@ class TableStore:
         data_schema = schema if block else StructType([f for f in schema.fields if f.name != partition])
         empty = self.spark.createDataFrame([], data_schema)
         for v in values:
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{pcol}={v}")
+            folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{pcol}={folder}")
         self.refresh(name)
 
     # -- keyed changes -----------------------------------------------------------
@@ -284,6 +285,20 @@ class TableStore:
             self._overwrite_partitions(batch.select(*schema.fieldNames()), name)
         return WriteStats(rows_inserted=n)
 
+    def replace_listed(self, batch: DataFrame, name: str, listed: DataFrame) -> WriteStats:
+        """Replace the listed partitions with the batch; one that the batch has no rows for is left without rows.
+
+        ``listed`` has the partition column, and names every partition of the batch.
+        """
+        _, partition = self.layout(name)
+        stored = self.read(name).select(partition).intersect(listed.select(partition))
+        # Only partitions that lose all their rows are listed on the driver.
+        emptied = [r[0] for r in stored.subtract(batch.select(partition)).collect()]
+        stats = self.replace_partitions(batch, name)
+        self._clear_partitions(name, emptied)
+        stats.partitions = len(emptied)
+        return stats
+
     def replace_by_key(self, batch: DataFrame, name: str, column: str) -> WriteStats:
         """Delete every stored row whose ``column`` value is in the batch, then append it."""
         schema, partition, block = self._layout(name)
