@@ -28,6 +28,12 @@ def test_rank_by_levels_matches_window_rank(spark):
         assert got == want
 
 
+def test_rank_over_the_whole_table_matches_window_rank(spark):
+    df = generated(spark, 5)
+    want = sorted(tuple(r) for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("total_points")))).collect())
+    assert sorted(tuple(r) for r in rank_by_levels(df, [], ["total_points"]).collect()) == want
+
+
 def test_top_k_with_ties_matches_window_rank(spark):
     df = generated(spark, 7)
     w = Window.orderBy(F.desc_nulls_last("total_points"))
