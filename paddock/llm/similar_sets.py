@@ -25,6 +25,7 @@ rows that repeat a doc_id are judged by their own texts. Other columns are never
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -37,7 +38,7 @@ from pyspark.sql.window import Window
 import xxhash
 
 from paddock.llm.components import components, stored
-from paddock.llm.words import WORD, lower_ascii
+from paddock.llm.words import lower_bytes
 
 WORDS, PERCENT = 5, 80
 #: Largest size for which listing subsets is considered.
@@ -48,30 +49,39 @@ COMMON_SHINGLES = 1 << 20
 COUNTED_TOGETHER, REPORTED_FROM = 4_000_000, 4
 #: Slots of the map of nodes that are to be compared: bounds what is sent to tasks, 512 kB.
 SLOTS = 1 << 22
-REMEMBERED_WORDS = 300_000
+#: Numbers that stand for the bytes of words, and none for the six that part words; the base in which they are digits.
+DIGITS = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64)
+DIGITS[list(b" \t\n\v\f\r")] = 0
+BASE = 0x9E3779B97F4A7C15
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return found
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64, from the first on."""
+    return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
 
 
-_hashes = _WordHashes()
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word in lower case: the number modulo 2**64 whose digits are its bytes."""
+    digits = DIGITS[np.frombuffer(lower_bytes(text), np.uint8)]
+    inside = digits > 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    powers, inverses = _powers(len(digits).bit_length())
+    return np.add.reduceat(digits * powers[: len(digits)], starts) * inverses[starts]
 
 
 def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
     """Sorted 48-bit hashes of the distinct shingles of a text."""
-    words = WORD.findall(lower_ascii(text)) if text else []
-    if len(_hashes) > REMEMBERED_WORDS:
-        _hashes.clear()
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    n = max(len(words) - size + 1, min(len(words), 1))
-    mixed = np.full(n, min(len(words), size), np.uint64)
-    for k in range(min(len(words), size)):
+    hashes = word_hashes(text or " ")
+    n = max(len(hashes) - size + 1, min(len(hashes), 1))
+    mixed = np.full(n, min(len(hashes), size), np.uint64)
+    for k in range(min(len(hashes), size)):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[k : k + n]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return np.unique((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(16))
+    found = np.sort((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(16))
+    return found[np.diff(found, prepend=found[:1] + np.uint64(1)) != 0]
 
 
 def packed(hashes: np.ndarray) -> bytes:
@@ -87,8 +97,8 @@ def unpacked(blob: bytes) -> np.ndarray:
 
 
 def parities(hashes: np.ndarray) -> bytes:
-    """A bitmap of about four bits per element; a bit tells whether an odd number of elements fell on it."""
-    bits = max(64, 1 << int(4 * len(hashes) - 1).bit_length()) if len(hashes) else 64
+    """A bitmap of one to two bits per element; a bit tells whether an odd number of elements fell on it."""
+    bits = max(64, 1 << len(hashes).bit_length())
     return np.packbits(np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -162,9 +172,13 @@ def list_entries(sets: DataFrame, smallest: int, percent: int = PERCENT) -> Data
 
     def entries(batches):
         names, times = common.value
+        entered = set()  # copies have equal entries
         for batch in batches:
             shingle, position, node, size = [], [], [], []
             for n, of, blob in zip(batch["n"], batch["node"], batch["shingles"]):
+                if of in entered:
+                    continue
+                entered.add(of)
                 found, first = unpacked(blob), prefix_length(n, percent)
                 if len(names):
                     at = np.minimum(np.searchsorted(names, found), len(names) - 1)
@@ -269,12 +283,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     boundary = size_boundary(sets, percent)
     links = stored(subset_links(sets, boundary, percent), "set-links")
 
-    in_list = Window.partitionBy("shingle").orderBy(F.desc("most"), "node")
+    by_reach = Window.partitionBy("shingle").orderBy(F.desc("most"), "node")
+    least = F.min("n").over(by_reach.rowsBetween(Window.unboundedPreceding, -1))
     smallest = partner_sizes(boundary + 1, percent)[0]
+    # Entries without a partner go: one before them has to be small enough and reach them, as the next has to if there is one after them.
     lists = stored(
         list_entries(sets, max(1, smallest), percent)
-        .select("*", F.lag("node").over(in_list).alias("before"), F.lead("node").over(in_list).alias("after"), F.first(F.struct("node", "n", "most")).over(in_list).alias("hub"))
-        .where("(before IS NOT NULL OR after IS NOT NULL) AND NOT before <=> node").drop("before", "after"),
+        .withColumn("before", F.lag("node").over(by_reach)).where("NOT before <=> node").drop("before")
+        .select("*", least.alias("least"), F.lead("most").over(by_reach).alias("next"), F.first(F.struct("node", "n", "most")).over(by_reach).alias("hub"))
+        .where("least <= most AND n <= hub.most OR n <= next").drop("least", "next"),
         "set-lists",
     )
     stars = stored(lists.where("hub.node <> node AND n <= hub.most AND hub.n <= most").select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct(), "set-pairs")
@@ -282,16 +299,19 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # What the hubs have not joined: members of one list that are still in different components.
     joined = components(links)
-    entries = lists.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = entries.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.min("n").alias("least")).where("c <> d").select("shingle", "least")
-    open_ = stored(entries.join(split, "shingle").where("least <= most").drop("least"), "set-lists")
+    in_list = Window.partitionBy("shingle")
+    open_ = stored(
+        lists.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        .select("*", F.min("component").over(in_list).alias("first"), F.max("component").over(in_list).alias("last")).where("first <> last").drop("first", "last"),
+        "set-lists",
+    )
     one, other = open_.alias("one"), open_.alias("other")
     met = F.expr("one.shingle = other.shingle AND one.component < other.component AND one.n <= other.most AND other.n <= one.most")
     rest = stored(one.join(other, met).select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
                   .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "set-pairs")
     more = stored(linked(rest, sets, percent), "set-links")
     if not more.isEmpty():
-        joined = components(links.union(more))
+        joined = components(joined.toDF("a", "b").union(more))
 
     full = sets.where("n > 0")
     named = full.groupBy("node").agg(F.min("doc_id").alias("least")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -7,12 +7,13 @@ import re
 #: A word is a run of characters other than space, tab, \n, \v, \f and \r.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+def lower_bytes(text: str) -> bytes:
+    """The text in UTF-8 with A-Z lower-cased and nothing else, so that every engine agrees on the result."""
+    return text.encode("utf-8", "surrogatepass").lower()
 
 
 def lower_ascii(text: str) -> str:
-    """Lower-case A-Z and nothing else, so that every engine agrees on the result."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
+    return lower_bytes(text).decode("utf-8", "surrogatepass")
 
 
 def held_out(doc_id, remainder: int):
