@@ -182,6 +182,19 @@ def team_pit_stop_times(spark: SparkSession, raw_root: str) -> DataFrame:
                                          rp.dimension("constructors"))
 
 
+def pit_stop_time_loss(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per race, the time a pit stop costs against the race's median lap."""
+    rp = replay(spark, raw_root)
+    return analytics.pit_stop_time_loss(rp.fact("pit_stops"), rp.fact("lap_times"))
+
+
+def head_to_head_teammates(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per season and team, how often each driver finished ahead of each teammate."""
+    rp = replay(spark, raw_root)
+    return analytics.head_to_head_teammates(rp.fact("results"), rp.dimension("races"), rp.dimension("constructors"),
+                                            rp.dimension("drivers"))
+
+
 def qualifying_to_finish(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per season and driver: places gained from qualifying position to classified finish."""
     rp = replay(spark, raw_root)
