@@ -16,6 +16,7 @@ are scored each on its own; other columns are never read.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 import zlib
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import stored
-from paddock.llm.words import WORD, held_out, lower_ascii
+from paddock.llm.words import held_out, lower_bytes
 
 END = "\n"  # no word contains it
 STATES = 8
@@ -41,19 +42,24 @@ def shared_symbol(word: str) -> int:
     return OWN_SYMBOLS + zlib.crc32(word[-2:].encode()) % SHARED_SYMBOLS
 
 
-def tokens(text: str | None) -> list[str]:
-    return [*WORD.findall(lower_ascii(text)), END] if text else [END]
+def tokens(text: str | None) -> list[bytes]:
+    """Words in lower case and the end, as UTF-8: bytes are split at the same six characters that part words."""
+    return [*lower_bytes(text or "").split(), END.encode()]
 
 
 def _count(batches):
-    found: Counter[str] = Counter()
+    found: Counter[bytes] = Counter()
+
+    def counted() -> pd.DataFrame:
+        return pd.DataFrame({"word": [w.decode() for w in found], "n": list(found.values())}).astype({"word": "object", "n": "int64"})
+
     for batch in batches:
         for text in batch["text"]:
             found.update(tokens(text))
         if len(found) > 500_000:
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+            yield counted()
             found.clear()
-    yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": "object", "n": "int64"})
+    yield counted()
 
 
 class Vocabulary:
@@ -62,9 +68,10 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         head = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-        self.words = dict(zip(head["word"], range(len(head))))
+        names = head["word"].tolist()
+        self.words = {word.encode(): i for i, word in enumerate(names)}
         self.counts = head["n"].to_numpy(float)
-        own = set(head["word"][: OWN_SYMBOLS - 1]) | {END}
+        own = set(names[: OWN_SYMBOLS - 1]) | {END}
 
         @F.pandas_udf("int")
         def symbol(words: pd.Series) -> pd.Series:
@@ -73,9 +80,9 @@ class Vocabulary:
         self.shared = np.zeros((SYMBOLS, 2))
         for s, n, v in counts.groupBy(symbol("word")).agg(F.sum("n"), F.count("*")).collect():  # at most SHARED_SYMBOLS rows
             self.shared[s] = n, v
-        for word in own & self.words.keys():
-            self.shared[shared_symbol(word)] -= self.counts[self.words[word]], 1
-        self.symbols = np.array([i if w in own and i < OWN_SYMBOLS else OWN_SYMBOLS - 1 if w == END else shared_symbol(w) for w, i in self.words.items()], np.int64)
+        for word in own.intersection(names):
+            self.shared[shared_symbol(word)] -= self.counts[self.words[word.encode()]], 1
+        self.symbols = np.array([i if w in own and i < OWN_SYMBOLS else OWN_SYMBOLS - 1 if w == END else shared_symbol(w) for i, w in enumerate(names)], np.int64)
         self.within = np.where(self.symbols < OWN_SYMBOLS, 0.0, np.log10((self.counts + 0.5) / self._room(self.symbols)))
 
     def _room(self, symbol):
@@ -200,9 +207,9 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 words = tokens(text)
-                at = np.fromiter((known(w, -1) for w in words), np.int64, len(words))
+                at = np.fromiter(map(known, words, repeat(-1)), np.int64, len(words))
                 seen = at >= 0
-                rare = [words[i] for i in np.flatnonzero(~seen)]
+                rare = [words[i].decode() for i in np.flatnonzero(~seen)]
                 symbols = np.empty(len(words), np.uint16)
                 symbols[seen] = v.symbols[at[seen]]
                 symbols[~seen] = [shared_symbol(w) if w != END else OWN_SYMBOLS - 1 for w in rare]
