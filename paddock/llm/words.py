@@ -12,10 +12,6 @@ def lower_bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass").lower()
 
 
-def lower_ascii(text: str) -> str:
-    return lower_bytes(text).decode("utf-8", "surrogatepass")
-
-
 def held_out(doc_id, remainder: int):
     """True for rows whose crc32 of the id as text leaves ``remainder`` modulo 5; NULL ids count as the text ''."""
     from pyspark.sql import functions as F
