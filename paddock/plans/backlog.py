@@ -13,6 +13,8 @@ are computed declaratively too:
   and team) present in race_results, and a group's presence changes only
   where one of its race_results rows gets a new version. The sizes follow
   from those change points, without expanding rows over dates.
+
+Rows that the loads leave out are stored too, once per table for all deliveries.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import run_time
 from paddock.operators.versions import COMMIT_SCHEMA, _utc_now
 from paddock.plans import presentation as P
-from paddock.plans.datasets import DATASETS
+from paddock.plans.datasets import DATASETS, set_aside_rows
 from paddock.plans.ingest import Warehouse
 from paddock.plans.replay import Replay
 from paddock.sources.schemas import DATASETS as DATASET_ORDER
@@ -103,11 +105,21 @@ def backlog_sizes(rp: Replay, dates: Sequence[str]) -> DataFrame:
     return result
 
 
+def write_processed(wh: Warehouse, rp: Replay, name: str) -> None:
+    """Write a processed table as of the replay, and the rows that its deliveries leave out."""
+    spec = DATASETS[name]
+    wh.processed.replace(rp.processed(name), name, spec.partition)
+    left_out = set_aside_rows(spec, rp.raw(name)) if spec.mode == "upsert" else None
+    if left_out is not None:
+        wh.set_aside_history(left_out, name)
+
+
 def write_backlog(wh: Warehouse, rp: Replay) -> None:
-    """Write all twelve tables, and the results version record, as of the replay."""
+    """Write all twelve tables, the rows left out of them, and the results version record, as of the replay."""
     for name in DATASET_ORDER:
-        wh.processed.replace(rp.processed(name), name, DATASETS[name].partition)
+        write_processed(wh, rp, name)
     wh.presentation.replace(rp.race_results(), "race_results", "result_race_id")
+    wh.set_aside_history(P.unnamed_results(rp.enriched_results()), "race_results")
     wh.presentation.replace(rp.driver_standings(), "driver_standings", "race_year")
     wh.presentation.replace(rp.constructor_standings(), "constructor_standings", "race_year")
     wh.presentation.replace(rp.calculated_race_results(), "calculated_race_results", "race_id")

@@ -89,6 +89,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).count()
 
+    def set_aside_history(self, df: DataFrame, dataset: str) -> None:
+        """Store rows that loading many deliveries at once leaves out, partitioned by their delivery."""
+        path = self.staging.path(f"{dataset}_set_aside_history")
+        # Static: a second load of history replaces the rows of every delivery.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("file_date").parquet(path)
+
 
 # -- processed layer ---------------------------------------------------------------
 
@@ -107,19 +114,19 @@ def ingest_fact(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> Load
 
     Results keep the lowest result id per (race, driver); other facts reject
     the whole delivery when one key holds two different rows. Rows with a
-    NULL merge key are set aside.
+    NULL merge key are set aside, also those of a rejected delivery.
     """
     spec = DATASETS[name]
     raw = feed.delivery(name, file_date)
     rows_read = raw.count()
     if rows_read == 0:
         return LoadStatus(name, file_date, 0, 0, "Success")
-    batch, rejected = clean_batches(spec, raw)
-    if rejected.limit(1).count():
-        return LoadStatus(name, file_date, rows_read, 0, "Failed", "two different rows for one key")
     left_out = set_aside_rows(spec, raw)
     if left_out is not None:
         wh.set_aside(left_out, name, file_date)
+    batch, rejected = clean_batches(spec, raw)
+    if rejected.limit(1).count():
+        return LoadStatus(name, file_date, rows_read, 0, "Failed", "two different rows for one key")
     staged = wh.stage(stamp(batch, spec, wh.data_source, wh.now), name, file_date)
     try:
         stats, detail = upsert_fact(wh, name, staged, file_date)
@@ -182,9 +189,9 @@ def build_race_results(wh: Warehouse, file_date: str) -> LoadStatus:
     accepted, rejected = P.race_results_batches(enriched)
     staged = wh.stage(accepted.select(*P.RACE_RESULTS_COLUMNS), "race_results", file_date)
     n = staged.count()
+    wh.set_aside(P.unnamed_results(enriched), "race_results", file_date)
     if rejected.limit(1).count():
         return LoadStatus("race_results", file_date, n, 0, "Failed", "two rows for one driver and race")
-    wh.set_aside(enriched.where(F.col("driver_name").isNull()), "race_results", file_date)
     if n == 0:
         return LoadStatus("race_results", file_date, 0, 0, "Success")
     if wh.presentation.exists("race_results"):

@@ -96,6 +96,11 @@ def race_results_batches(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drop_versions(keyed, rejected), rejected
 
 
+def unnamed_results(enriched: DataFrame) -> DataFrame:
+    """Enriched rows set aside because they have no driver name."""
+    return enriched.where(F.col("driver_name").isNull())
+
+
 def race_results_state(enriched: DataFrame) -> DataFrame:
     """race_results after upserting every delivery in date order."""
     accepted, _ = race_results_batches(enriched)

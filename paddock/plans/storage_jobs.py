@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.operators.versions import VersionedTable
+from paddock.plans.backlog import write_processed
 from paddock.plans.datasets import DATASETS, clean_batches, stamp
 from paddock.plans.ingest import Warehouse, ingest_one
 from paddock.plans.replay import Replay
@@ -36,13 +37,11 @@ def _pick_date(dates: Sequence[str], file_date: str | None, default_index: int =
 
 
 def backfill(wh: Warehouse, feed: RawFeed, name: str, before: str | None) -> None:
-    """Write a processed table as it stood after every delivery before ``before``."""
-    spec = DATASETS[name]
+    """Write a processed table, and the rows left out of it, as after every delivery before ``before``."""
     dates = [d for d in delivery_dates_of(feed, name) if before is None or d < before]
     if not dates:
         return
-    state = Replay(feed, upto=dates[-1], data_source=wh.data_source, now=wh.now).processed(name)
-    wh.processed.replace(state, name, spec.partition)
+    write_processed(wh, Replay(feed, upto=dates[-1], data_source=wh.data_source, now=wh.now), name)
 
 
 def load_table(wh: Warehouse, feed: RawFeed, name: str, file_date: str | None = None) -> DataFrame:
