@@ -7,7 +7,8 @@ personalised PageRanks over one table of host edges. A url without a rule is blo
 if its host has gathered more distrust than trust.
 
 Edges are the absolute links in the pages, and one between each host and the host one
-label above it, as both belong to one owner.
+label above it, as both belong to one owner. That host need not have pages: the edges go
+on up to the host of two labels. Numeric addresses have no host above them.
 
 Defined cases: a NULL url, or one without ``://``, has an empty host and path, fits no
 rule and is allowed; a host without any rank is allowed; repeated rows get one verdict
@@ -25,6 +26,7 @@ from paddock.llm.components import stored
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DAMPING, ROUNDS = 0.85, 10
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ADDRESS = r"^[0-9.]+(:[0-9]*)?$"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]*)"""
 
 
@@ -57,8 +59,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links between hosts, with the number of pages behind each: ``source``, ``target``, ``links``."""
     linked = pages.where(F.col("host") != "").select("host", F.explode(F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), url_host))).alias("target"))
     links = linked.where("target <> '' AND target <> host").groupBy(F.col("host").alias("source"), "target").agg(F.count("*").alias("links"))
-    hosts = pages.select("host").union(links.select("target")).where("host LIKE '%.%.%'").distinct()
-    above = hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target"))
+    hosts = pages.select("host").union(links.select("target")).where(F.col("host").like("%.%.%") & ~F.col("host").rlike(ADDRESS)).distinct()
+    labels = hosts.select("host", F.explode(F.expr("sequence(3, regexp_count(host, '[.]') + 1)")).alias("n"))
+    above = labels.select(F.expr("substring_index(host, '.', -n)").alias("source"), F.expr("substring_index(host, '.', 1 - n)").alias("target")).distinct()
     return links.union(above.withColumn("links", F.lit(1))).union(above.select("target", "source", F.lit(1)))
 
 

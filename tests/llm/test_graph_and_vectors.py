@@ -35,3 +35,11 @@ def test_rules_then_links_decide(spark):
         4: ("friend.info", "/p", None, "allow"), 5: ("shady.info", "/p", None, "block"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("lone.info", "", None, "allow"),
     }
     assert len(found) == len(rows)
+
+
+def test_trust_passes_hosts_without_pages(spark):
+    rows = [(1, "http://example.com/de/1", ""), (2, "http://www.a.example.com/", ""), (3, "http://x.y.b.example.com/", ""), (4, "http://10.0.3.4/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["verdict"] for r in link_trust.judge_urls(pages).collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+    edges = link_trust.host_edges(pages.select(link_trust.url_host(F.col("url")).alias("host"), "html")).collect()
+    assert len(edges) == len(set(edges)) == 10 and not any(r["source"].endswith("3.4") for r in edges)
