@@ -24,7 +24,9 @@ from paddock.llm.components import stored
 
 #: Host and path prefix, and the verdict for urls that fit.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DAMPING, ROUNDS = 0.85, 10
+DAMPING = 0.85
+#: Ranks are settled once no host's rank changes by more than this share of it.
+TOLERANCE = 0.001
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ADDRESS = r"^[0-9.]+(:[0-9]*)?$"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]*)"""
@@ -65,17 +67,24 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.union(above.withColumn("links", F.lit(1))).union(above.select("target", "source", F.lit(1)))
 
 
-def host_ranks(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Trust and distrust of each host. ``seeds`` has host, kind (allow or block) and pages."""
+def host_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Trust and distrust of each host. ``seeds`` has host, kind (allow or block) and pages.
+
+    A host that a round reaches first has changed by its whole rank, so the rounds go on
+    until every host linked to a seed is reached, however far it is.
+    """
     moves = edges.select(F.lit("allow").alias("kind"), "source", "target", "links").union(edges.select(F.lit("block"), "target", "source", "links"))
     out = moves.groupBy("kind", "source").agg(F.sum("links").alias("all"))
     moves = stored(moves.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("all")).alias("share")), "host-moves")
     total = seeds.groupBy("kind").agg(F.sum("pages").alias("all"))
     start = stored(seeds.join(total, "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("rank")), "host-seeds")
-    ranks = start
-    for _ in range(rounds):
-        passed = ranks.join(moves, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        ranks = stored(passed.union(start.withColumn("rank", (1 - DAMPING) * F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+    ranks, settled = start, False
+    while not settled:
+        passed = ranks.join(moves, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"), F.lit(0.0).alias("before"))
+        again = start.select("kind", "host", (1 - DAMPING) * F.col("rank"), F.lit(0.0))
+        last = ranks.select("kind", "host", F.lit(0.0), "rank")
+        ranks = stored(passed.union(again).union(last).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "host-ranks")
+        settled = ranks.where(F.abs(F.col("rank") - F.col("before")) > TOLERANCE * F.col("rank")).isEmpty()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     return ranks.groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
 

@@ -43,3 +43,9 @@ def test_trust_passes_hosts_without_pages(spark):
     assert {r["page_id"]: r["verdict"] for r in link_trust.judge_urls(pages).collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
     edges = link_trust.host_edges(pages.select(link_trust.url_host(F.col("url")).alias("host"), "html")).collect()
     assert len(edges) == len(set(edges)) == 10 and not any(r["source"].endswith("3.4") for r in edges)
+
+
+def test_distrust_follows_a_long_chain_of_links(spark):
+    rows = [(0, "http://h0.net/", "")] + [(i, f"http://h{i}.info/", f'<a href="http://h{i - 1}.{"info" if i > 1 else "net"}/">x</a>') for i in range(1, 14)]
+    found = link_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 14 and {r["verdict"] for r in found} == {"block"}
