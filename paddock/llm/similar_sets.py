@@ -329,7 +329,12 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id can't be told apart and stay."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group, the one with the smallest id; rows without an id can't be told apart and stay.
+
+    An id can stand for several texts: documents are told apart by both.
+    """
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_hash"))
+    kept = similar_groups(marked.select(row.alias("doc_id"), "text")).where("doc_id = component_id").select("doc_id.*").distinct()
+    named = marked.join(kept, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
     return named.unionByName(docs.where("doc_id IS NULL"))

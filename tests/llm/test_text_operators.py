@@ -74,6 +74,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 4, 9, 11]
 
 
+def test_unlike_texts_with_one_id_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    rows = [(4, texts[0]), (4, texts[0] + " more"), (4, texts[1]), (4, texts[1]), (7, texts[1]), (7, texts[2]), (8, "short"), (8, "brief")]
+    kept = similar_sets.drop_similar_documents(spark, documents(spark, rows), "").collect()
+    assert sorted((r["doc_id"], r["text"][:2]) for r in kept) == [(4, "a0"), (4, "b0"), (7, "c0"), (8, "br"), (8, "sh")]
+
+
 def test_rule_statistics():
     assert quality.text_statistics(None)[:5] == (0, 0, 0, 0, 0)
     assert quality.text_statistics("a b c x a b c\na b\na b\n\n\n") == (11, 11, 0, 1, 6, 6)
