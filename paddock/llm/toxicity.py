@@ -34,7 +34,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 ORDER, DISCOUNT = 6, 0.75
 #: Bound on the labelled documents of each kind that the models learn from.
 SAMPLE_DOCUMENTS = 20_000
-#: Grams seen less often are left to the shared backoff counts.
+#: Grams seen less often count for neither class, only in the shared continuation counts.
 MIN_COUNT = 2
 #: Words whose ratio a task remembers at most.
 REMEMBERED_WORDS = 400_000
@@ -61,9 +61,10 @@ class ClassModels:
 
     def _prepare(self) -> None:
         """Derive context totals and shared continuation counts; done where the model is used, as they need not travel."""
+        self.own = {gram: found for gram, found in self.counts.items() if sum(found) >= MIN_COUNT}
         self.totals = [defaultdict(int), defaultdict(int)]
         self.kinds = [defaultdict(int), defaultdict(int)]
-        for gram, found in self.counts.items():
+        for gram, found in self.own.items():
             for c in (0, 1):
                 if found[c]:
                     self.totals[c][gram[:-1]] += found[c]
@@ -96,7 +97,7 @@ class ClassModels:
         lower, total = self._shared(gram[1:]), self.totals[c].get(gram[:-1], 0)
         if not total:
             return math.log(lower)
-        own = max(self.counts.get(gram, (0, 0))[c] - DISCOUNT, 0)
+        own = max(self.own.get(gram, (0, 0))[c] - DISCOUNT, 0)
         return math.log((own + DISCOUNT * self.kinds[c][gram[:-1]] * lower) / total)
 
     def word_ratio(self, word: str) -> float:
@@ -197,8 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAM
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     counts = (
         texts.where("NOT for_curve").select("text", "toxic").mapInPandas(_count_grams, "gram string, ordinary long, toxic long")
-        .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .where(F.col("ordinary") + F.col("toxic") >= MIN_COUNT).toPandas()
+        .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
     )
     model = ToxicityModel(spark, dict(zip(counts["gram"], zip(counts["ordinary"].tolist(), counts["toxic"].tolist()))))
     known = texts.where("for_curve").select("toxic", model.ratios(F.col("text")).alias("r")).select("toxic", "r.*").toPandas()

@@ -116,6 +116,16 @@ def test_toxicity_of_unseen_documents(spark):
     assert toxicity.fit_toxicity(documents(spark, rows), labels.limit(0)) is None
 
 
+def test_grams_seen_once_count_in_the_shared_model(spark):
+    rng = random.Random(5)
+    once = ["".join(rng.choices("klmnopqrstuvw", k=9)) for _ in range(200)]  # made-up words
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    models = toxicity.fit_toxicity(documents(spark, [(i, f"bad cab {word}") for i, word in enumerate(once)]), labels).models.value
+    models._prepare()
+    assert sum(toxicity.grams(word)[-1][1:] in models.shared for word in once) > 100
+    assert not any(toxicity.grams(word)[-1] in models.own for word in once)
+
+
 def test_likelihood_is_a_probability_and_beats_word_shares(spark):
     rng = random.Random(4)
     kinds = [[f"{c}{i}" for i in range(40)] for c in "abc"]
