@@ -239,6 +239,19 @@ class PieceCodec:
 
         return encoded(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """The text's ``ids`` and what they decode to, so that neither is worked out twice."""
+        model = self.model
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            encoder = model.value.encoder
+            encoded = [encoder.encode(t.as_py()) for t in texts]
+            decoded = [encoder.library.decode(memoryview(ids).cast("i").tolist()) for ids in encoded]
+            return pa.StructArray.from_arrays([_id_lists(encoded), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+        return both(text)
+
     def count(self, text: Column) -> Column:
         """How many ids the text has, the end id included."""
         model = self.model
@@ -293,11 +306,11 @@ def model_file(folder: str | None = None) -> str:
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again: its number of ids, and digests of the ids and of the decoded text."""
     codec = PieceCodec(spark, model_file())
-    encoded = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    found = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", codec.round_trip(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
