@@ -31,10 +31,12 @@ from paddock.llm.suffixes import gathered, owned_earlier, words
 SHARD_BYTES = 8 << 20
 #: Positions hashed at once: few enough for their numbers to stay in a processor's cache.
 HASHED_AT_ONCE = 1 << 16
+#: Text, in shards, whose hashes are compared at once, and whose candidates are sorted at once.
+HASHED_SHARDS, SORTED_SHARDS = 8, 2
 LAST_ID = (1 << 63) - 1
 
 ASKS, PRESENT, CANDIDATE = 0, 1, 2
-ENTRIES = {"hash": np.uint64, "id": np.int64, "version": np.int64, "start": np.int32, "strings": np.int32, "role": np.uint8}
+ENTRIES = {"hash": np.uint32, "id": np.int64, "version": np.int64, "start": np.int32, "strings": np.int32, "role": np.uint8}
 PIECES = {"id": np.int64, "version": np.int64, "start": np.int32, "strings": np.int32}
 
 
@@ -119,8 +121,12 @@ def _by_document(entries: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found["id"][new]), pa.array(found["version"][new]), _binary(runs, ends * 8)], ["_id", "_version", "runs"])
 
 
-def repeated_runs(texts: DataFrame, length: int, parts: int, shard_bytes: int) -> DataFrame:
-    """For each document (``_id``, ``_version``), the starts and numbers of strings that a smaller ``_id`` holds too."""
+def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) -> DataFrame:
+    """For each document (``_id``, ``_version``), the starts and numbers of strings that a smaller ``_id`` holds too.
+
+    ``size`` is that of all texts in bytes; the number of parts grows with it, so that each stays small.
+    """
+    hashed, sorted_ = (1 + size // (shard_bytes * shards) for shards in (HASHED_SHARDS, SORTED_SHARDS))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text, offsets in _shards(batches, shard_bytes):
@@ -136,9 +142,13 @@ def repeated_runs(texts: DataFrame, length: int, parts: int, shard_bytes: int) -
             leads, shared = order[new], order[~alone[np.cumsum(new) - 1]]
             at = np.concatenate([leads, shared])
             role = np.concatenate([np.where(alone, ASKS, PRESENT), np.full(len(shared), CANDIDATE)]).astype(np.uint8)
+            by_place = np.argsort(at, kind="stable")  # a document's entries side by side take less room
+            at, role = at[by_place], role[by_place]
             ids, versions = rows["_id"].to_numpy()[row[at]], rows["_version"].to_numpy()[row[at]]
-            part = (np.where(role == CANDIDATE, versions.view(np.uint64), hashes[at]) % np.uint64(parts)).astype(np.int32)
-            columns = {"hash": hashes[at], "id": ids, "version": versions, "start": (starts - offsets[row])[at].astype(np.int32), "strings": counts[at].astype(np.int32), "role": role}
+            part = (np.where(role == CANDIDATE, versions.view(np.uint64), hashes[at]) % np.uint64(hashed)).astype(np.int32)
+            # A part has some million hashes at any size of the corpus, so 32 bits tell nearly all apart.
+            rest = np.where(role == CANDIDATE, 0, hashes[at] // np.uint64(hashed)).astype(np.uint32)
+            columns = {"hash": rest, "id": ids, "version": versions, "start": (starts - offsets[row])[at].astype(np.int32), "strings": counts[at].astype(np.int32), "role": role}
             order, cuts, packed = _rows(part, columns)
             yield pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed.values()], ["part", *packed])
 
@@ -174,9 +184,9 @@ def repeated_runs(texts: DataFrame, length: int, parts: int, shard_bytes: int) -
                 settled[gathered(np.arange(len(text)), begin[some], strings[some])] = _repeats(text, begin[some], strings[some], owner[some], length)
             candidate = np.cumsum(step[:-1]) > 0
             starts, counts, hashes = _hash_runs(text, *_stretches(candidate & ~settled), length)
-            yield _pieces(rows, offsets, starts, counts, (hashes % np.uint64(parts)).astype(np.int32), text, length)
+            yield _pieces(rows, offsets, starts, counts, (hashes % np.uint64(sorted_)).astype(np.int32), text, length)
             starts, counts = _stretches(settled)
-            yield _pieces(rows, offsets, starts, counts, (starts % parts).astype(np.int32), None, length)
+            yield _pieces(rows, offsets, starts, counts, (starts % sorted_).astype(np.int32), None, length)
 
     def sort_part(table: pa.Table) -> pa.Table:
         known = table.filter(table["text"].is_null())
@@ -256,7 +266,7 @@ def without_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_
             span = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(kept, pa.binary()), pa.array(removed, span)], ["doc_id", "kept", "removed"])
 
-    repeats = repeated_runs(texts, length, 1 + size // shard_bytes, shard_bytes)
+    repeats = repeated_runs(texts, size, length, shard_bytes)
     return with_runs(texts, repeats).mapInArrow(remove, "doc_id long, kept binary, removed array<struct<begin: int, end: int>>")
 
 
