@@ -32,7 +32,7 @@ SHARD_BYTES = 8 << 20
 #: Positions hashed at once: few enough for their numbers to stay in a processor's cache.
 HASHED_AT_ONCE = 1 << 16
 #: Text, in shards, whose hashes are compared at once, and whose candidates are sorted at once.
-HASHED_SHARDS, SORTED_SHARDS = 8, 2
+HASHED_SHARDS, SORTED_SHARDS = 4, 1
 LAST_ID = (1 << 63) - 1
 
 ASKS, PRESENT, CANDIDATE = 0, 1, 2
@@ -193,7 +193,7 @@ def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) ->
         known = {name: _values(known[name], kind) for name, kind in PIECES.items()}
         table = table.filter(table["text"].is_valid())
         found = {name: _values(table[name], kind) for name, kind in PIECES.items()}
-        text, strings = _values(table["text"], np.uint8), found["strings"].astype(np.int64)
+        text, strings = _unpacked(table, length), found["strings"].astype(np.int64)
         ends = np.cumsum(strings + length - 1)
         begin = ends - strings - length + 1
         repeated = np.zeros(len(text), bool)
@@ -231,9 +231,17 @@ def _pieces(rows: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, count
     else:
         sizes = (counts + length - 1)[order]
         joined = _binary(gathered(text, starts[order], sizes), np.r_[0, np.cumsum(sizes)][np.r_[cuts, len(part)]])
+        joined = pa.array([pa.compress(piece.as_buffer(), "zstd", asbytes=True) for piece in joined], pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed.values(), joined], ["part", *packed, "text"])
 
 
+def _unpacked(table: pa.Table, length: int) -> np.ndarray:
+    """The joined text of all rows."""
+    sizes = (np.frombuffer(strings, np.int32) + length - 1 for strings in table["strings"].to_pylist())
+    packed = zip(table["text"], sizes)
+    return np.frombuffer(b"".join(pa.decompress(text.as_buffer(), int(size.sum()), "zstd", asbytes=True) for text, size in packed), np.uint8)
+
+
 def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return texts.join(runs.groupBy("_id", "_version").agg(F.collect_list("runs").alias("runs")), ["_id", "_version"], "left")
 
