@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.suffixes import gathered, owned_earlier, words
+from paddock.llm.suffixes import overlapping, owned_earlier, places
 
 #: Bytes of text that are sorted at once, in a shard and where shards meet.
 SHARD_BYTES = 8 << 20
@@ -44,7 +44,7 @@ def _least_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, the least hash of the 16 (in short strings 8) bytes from any place in it."""
     double = length >= 32
     window = length - (16 if double else 8) + 1
-    word = words(text, 8) * np.uint64(0x9E3779B97F4A7C15)
+    word = overlapping(text, "<u8").astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     least = word[: len(text) - 7]
     if double:
         least = word[: len(text) - 15] + (word[8 : len(text) - 7] ^ np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0xD6E8FEB86659FD93)
@@ -60,41 +60,54 @@ def _least_hashes(text: np.ndarray, length: int) -> np.ndarray:
 
 def _hash_runs(text: np.ndarray, begin: np.ndarray, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number and hash of neighbouring strings with one least hash; stretches hold ``strings`` from ``begin`` on."""
-    inside = np.zeros(len(text) + 1, np.int8)
-    inside[begin] += 1
-    inside[begin + strings] -= 1
-    edge = inside[:-1] != 0
-    inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
-    starts, counts, hashes = [], [], []
+    step = np.zeros(len(text) + 1, np.int8)
+    step[begin] += 1
+    step[begin + strings] -= 1
+    edge, inside = step != 0, np.cumsum(step, dtype=np.int8).astype(bool)
+    starts, counts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(text) - length + 1, HASHED_AT_ONCE):
         least = _least_hashes(text[first : first + HASHED_AT_ONCE + length - 1], length)
         new = edge[first : first + len(least)].copy()
         new[0] = True
         new[1:] |= least[1:] != least[:-1]
         at = np.flatnonzero(new)
-        counts.append(np.diff(np.r_[at, len(least)])[inside[first + at]])
-        at = at[inside[first + at]]
-        starts.append(first + at)
-        hashes.append(least[at])
-    joined = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-    return joined(starts, np.int64), joined(counts, np.int64), joined(hashes, np.uint64)
+        held = inside[first + at]
+        counts.append(np.diff(np.r_[at, len(least)])[held])
+        starts.append(first + at[held])
+        hashes.append(least[at[held]])
+    return np.concatenate(starts), np.concatenate(counts), np.concatenate(hashes)
 
 
-def _rows(key: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
-    """One row for each key: the keys' order, where each begins in it, and each column's values as bytes."""
-    order = np.argsort(key, kind="stable")
-    cuts = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]]) if len(key) else np.zeros(0, np.int64)
-    ends = np.r_[cuts, len(key)]
-    return order, cuts, {name: _binary(values[order], ends * values.itemsize) for name, values in columns.items()}
+def _packed(part: np.ndarray, columns: dict[str, np.ndarray], text: np.ndarray | None = None, starts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each part: how many entries it has, and each column's values, compressed.
 
+    With ``text``, a row also joins the stretch of it that belongs to each entry.
+    """
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.r_[True, part[order][1:] != part[order][:-1]]) if len(part) else np.zeros(0, np.int64)
+    ends = np.r_[cuts, len(part)]
+    found = {"part": pa.array(part[order][cuts], pa.int32()), "entries": pa.array(np.diff(ends), pa.int32())}
+    for name, values in columns.items():
+        found[name] = _compressed(values[order], ends)
+    if text is not None:
+        text_ends = np.r_[0, np.cumsum(sizes[order])][ends]
+        found["bytes"] = pa.array(np.diff(text_ends), pa.int64())
+        found["text"] = _compressed(text[places(starts[order], sizes[order])], text_ends)
+    return pa.RecordBatch.from_pydict(found)
+
+
+def _compressed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([pa.compress(np.ascontiguousarray(values[a:b]), "zstd", asbytes=True) for a, b in zip(ends, ends[1:])], pa.binary())
 
-def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
+def _unpacked(table: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    """The columns' values of all rows, joined."""
+    counts = table["entries"].to_pylist()
+    return {name: _joined(table[name], [n * np.dtype(kind).itemsize for n in counts], kind) for name, kind in kinds.items()}
 
-def _values(column: pa.Array | pa.ChunkedArray, kind) -> np.ndarray:
-    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return np.frombuffer(b"".join(x for chunk in chunks for x in chunk.to_pylist() if x is not None), kind)
+
+def _joined(column: pa.ChunkedArray, sizes: list[int], kind) -> np.ndarray:
+    return np.frombuffer(b"".join(pa.decompress(x.as_buffer(), int(n), "zstd", asbytes=True) for x, n in zip(column, sizes)), kind)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -111,16 +124,6 @@ def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
             yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
-def _by_document(entries: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Starts and numbers of strings as one row for each document."""
-    order = np.lexsort((entries["start"], entries["version"], entries["id"]))
-    found = {name: values[order] for name, values in entries.items()}
-    new = np.r_[True, (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])][: len(order)]
-    runs = np.stack([found["start"], found["strings"]], axis=1).astype(np.int32)
-    ends = np.r_[np.flatnonzero(new), len(order)]
-    return pa.RecordBatch.from_arrays([pa.array(found["id"][new]), pa.array(found["version"][new]), _binary(runs, ends * 8)], ["_id", "_version", "runs"])
-
-
 def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) -> DataFrame:
     """For each document (``_id``, ``_version``), the starts and numbers of strings that a smaller ``_id`` holds too.
 
@@ -149,23 +152,21 @@ def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) ->
             # A part has some million hashes at any size of the corpus, so 32 bits tell nearly all apart.
             rest = np.where(role == CANDIDATE, 0, hashes[at] // np.uint64(hashed)).astype(np.uint32)
             columns = {"hash": rest, "id": ids, "version": versions, "start": (starts - offsets[row])[at].astype(np.int32), "strings": counts[at].astype(np.int32), "role": role}
-            order, cuts, packed = _rows(part, columns)
-            yield pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed.values()], ["part", *packed])
+            yield _packed(part, columns)
 
     def answer(table: pa.Table) -> pa.Table:
-        found = {name: _values(table[name], kind) for name, kind in ENTRIES.items()}
+        found = _unpacked(table, ENTRIES)
         asked = np.flatnonzero(found["role"] != CANDIDATE)
         order = asked[np.argsort(found["hash"][asked], kind="stable")]
         same = found["hash"][order][1:] == found["hash"][order][:-1]
         shared = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
         at = np.concatenate([np.flatnonzero(found["role"] == CANDIDATE), shared[found["role"][shared] == ASKS]])
-        return pa.Table.from_batches([_by_document({name: found[name][at] for name in PIECES})])
+        return _for_documents({name: found[name][at] for name in PIECES}, hashed)
 
     def sort_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text, offsets in _shards(batches, shard_bytes):
-            lists = rows["runs"]
-            held = np.flatnonzero(lists.is_valid())
-            runs = [np.frombuffer(b"".join(lists[i].as_py()), np.int32).reshape(-1, 2) for i in held]
+            held = np.flatnonzero(rows["runs"].is_valid())
+            runs = [np.frombuffer(rows["runs"][i].as_buffer(), np.int32).reshape(-1, 2) for i in held]
             if not runs:
                 continue
             begin = np.concatenate([r[:, 0] + offsets[i] for i, r in zip(held, runs)])
@@ -181,69 +182,77 @@ def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) ->
             group = np.cumsum(strings + length - 1) // shard_bytes
             for one in np.unique(group):
                 some = group == one
-                settled[gathered(np.arange(len(text)), begin[some], strings[some])] = _repeats(text, begin[some], strings[some], owner[some], length)
-            candidate = np.cumsum(step[:-1]) > 0
-            starts, counts, hashes = _hash_runs(text, *_stretches(candidate & ~settled), length)
-            yield _pieces(rows, offsets, starts, counts, (hashes % np.uint64(sorted_)).astype(np.int32), text, length)
+                settled[places(begin[some], strings[some])] = _repeats(text, begin[some], strings[some], owner[some], length)
+
+            def where(starts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+                row = np.searchsorted(offsets, starts, side="right") - 1
+                return {"id": rows["_id"].to_numpy()[row], "version": rows["_version"].to_numpy()[row], "start": (starts - offsets[row]).astype(np.int32), "strings": counts.astype(np.int32)}
+
+            begin, strings = _stretches((np.cumsum(step[:-1]) > 0) & ~settled)
+            sizes = strings + length - 1
+            side_by_side = np.cumsum(sizes) - sizes
+            left = text[places(begin, sizes)]
+            at, counts, hashes = _hash_runs(left, side_by_side, strings, length)
+            starts = at + (begin - side_by_side)[np.searchsorted(side_by_side, at, side="right") - 1]
+            yield _packed((hashes % np.uint64(sorted_)).astype(np.int32), where(starts, counts), text, starts, counts + length - 1)
             starts, counts = _stretches(settled)
-            yield _pieces(rows, offsets, starts, counts, (starts % sorted_).astype(np.int32), None, length)
+            found = where(starts, counts)
+            yield _packed((found["version"] % sorted_).astype(np.int32), found, text, starts, np.zeros_like(counts))
 
     def sort_part(table: pa.Table) -> pa.Table:
-        known = table.filter(table["text"].is_null())
-        known = {name: _values(known[name], kind) for name, kind in PIECES.items()}
-        table = table.filter(table["text"].is_valid())
-        found = {name: _values(table[name], kind) for name, kind in PIECES.items()}
-        text, strings = _unpacked(table, length), found["strings"].astype(np.int64)
+        found = _unpacked(table, PIECES)
+        text = _joined(table["text"], table["bytes"].to_pylist(), np.uint8)
+        settled = np.repeat(table["bytes"].to_numpy() == 0, table["entries"].to_numpy())
+        known, found = ({name: values[some] for name, values in found.items()} for some in (settled, ~settled))
+        strings = found["strings"].astype(np.int64)
         ends = np.cumsum(strings + length - 1)
         begin = ends - strings - length + 1
         repeated = np.zeros(len(text), bool)
-        repeated[gathered(np.arange(len(text)), begin, strings)] = _repeats(text, begin, strings, found["id"], length)
+        repeated[places(begin, strings)] = _repeats(text, begin, strings, found["id"], length)
         starts, counts = _stretches(repeated)
         piece = np.searchsorted(ends, starts, side="right")
         new = {"id": found["id"][piece], "version": found["version"][piece], "start": found["start"][piece] + starts - begin[piece], "strings": counts}
-        return pa.Table.from_batches([_by_document({name: np.concatenate([known[name], new[name]]) for name in PIECES})])
+        return _for_documents({name: np.concatenate([known[name], new[name]]).astype(kind) for name, kind in PIECES.items()}, sorted_)
 
-    binaries = lambda names: ", ".join(f"{name} binary" for name in names)
-    runs = "_id long, _version long, runs binary"
-    candidates = texts.mapInArrow(ask, f"part int, {binaries(ENTRIES)}").groupBy("part").applyInArrow(answer, runs)
-    pieces = with_runs(texts, candidates).mapInArrow(sort_shard, f"part int, {binaries(PIECES)}, text binary")
-    return pieces.groupBy("part").applyInArrow(sort_part, runs)
+    packed = lambda kinds: ", ".join(["part int", "entries int", *(f"{name} binary" for name in kinds)])
+    candidates = texts.mapInArrow(ask, packed(ENTRIES)).groupBy("part").applyInArrow(answer, packed(PIECES))
+    pieces = with_runs(texts, candidates).mapInArrow(sort_shard, f"{packed(PIECES)}, bytes long, text binary")
+    return pieces.groupBy("part").applyInArrow(sort_part, packed(PIECES))
 
 
-def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of each run of true values."""
-    edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
-    return edges[::2], edges[1::2] - edges[::2]
+def _for_documents(found: dict[str, np.ndarray], parts: int) -> pa.Table:
+    """Entries packed so that those of a document meet in one part."""
+    return pa.Table.from_batches([_packed((found["version"] % parts).astype(np.int32), found)])
 
 
-def _repeats(text: np.ndarray, begin: np.ndarray, strings: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    sizes = strings + length - 1
-    return owned_earlier(_binary(gathered(text, begin, sizes), np.r_[0, np.cumsum(sizes)]), owners, length)
+def _by_document(table: pa.Table) -> pa.Table:
+    """Starts and numbers of strings as one row for each document."""
+    found = _unpacked(table, PIECES)
+    order = np.lexsort((found["version"], found["id"]))
+    found = {name: values[order] for name, values in found.items()}
+    new = np.r_[True, (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])][: len(order)]
+    runs = np.stack([found["start"], found["strings"]], axis=1)
+    ends = np.r_[np.flatnonzero(new), len(order)]
+    return pa.table({"_id": found["id"][new], "_version": found["version"][new], "runs": _binary(runs, ends * runs.itemsize * 2)})
 
 
-def _pieces(rows: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, counts: np.ndarray, part: np.ndarray, text: np.ndarray | None, length: int) -> pa.RecordBatch:
-    """Strings with where they stand, as one row for each part; without ``text``, they are settled."""
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    columns = {"id": rows["_id"].to_numpy()[row], "version": rows["_version"].to_numpy()[row], "start": (starts - offsets[row]).astype(np.int32), "strings": counts.astype(np.int32)}
-    order, cuts, packed = _rows(part, columns)
-    if text is None:
-        joined = pa.nulls(len(cuts), pa.binary())
-    else:
-        sizes = (counts + length - 1)[order]
-        joined = _binary(gathered(text, starts[order], sizes), np.r_[0, np.cumsum(sizes)][np.r_[cuts, len(part)]])
-        joined = pa.array([pa.compress(piece.as_buffer(), "zstd", asbytes=True) for piece in joined], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed.values(), joined], ["part", *packed, "text"])
+def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    return texts.join(runs.groupBy("part").applyInArrow(_by_document, "_id long, _version long, runs binary"), ["_id", "_version"], "left")
 
 
-def _unpacked(table: pa.Table, length: int) -> np.ndarray:
-    """The joined text of all rows."""
-    sizes = (np.frombuffer(strings, np.int32) + length - 1 for strings in table["strings"].to_pylist())
-    packed = zip(table["text"], sizes)
-    return np.frombuffer(b"".join(pa.decompress(text.as_buffer(), int(size.sum()), "zstd", asbytes=True) for text, size in packed), np.uint8)
+def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    return texts.join(runs.groupBy("_id", "_version").agg(F.collect_list("runs").alias("runs")), ["_id", "_version"], "left")
+def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def _repeats(text: np.ndarray, begin: np.ndarray, strings: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    sizes = strings + length - 1
+    return owned_earlier(_binary(text[places(begin, sizes)], np.r_[0, np.cumsum(sizes)]), owners, length)
 
 
 def without_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -263,7 +272,7 @@ def without_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_
             for begin, end, runs in zip(offsets, offsets[1:], rows["runs"].to_pylist()):
                 own, spans = text[begin:end], []
                 if runs:
-                    found = np.frombuffer(b"".join(runs), np.int32).reshape(-1, 2)
+                    found = np.frombuffer(runs, np.int32).reshape(-1, 2)
                     found = found[np.argsort(found[:, 0])]
                     ends = np.maximum.accumulate(found.sum(axis=1) + length - 1)
                     new = np.r_[True, found[1:, 0] > ends[:-1]]

@@ -13,21 +13,19 @@ import pyarrow as pa
 
 #: Bytes of a word, the unit in which texts are compared.
 WORD = 8
+#: Neighbours compared at once: few enough for what they begin with to stay in a processor's cache.
+COMPARED_AT_ONCE = 1 << 13
 
 
-def words(text: np.ndarray, beyond: int) -> np.ndarray:
-    """The eight bytes from each position on as one number that sorts like them; zeros follow the text."""
-    padded = np.concatenate([text, np.zeros(beyond + 2 * WORD, np.uint8)])
-    found = np.empty(len(text) + beyond, np.uint64)
-    for offset in range(WORD):
-        part = found[offset::WORD]
-        part[:] = padded[offset : offset + WORD * len(part)].view(">u8")
-    return found
+def overlapping(text: np.ndarray, kind: str) -> np.ndarray:
+    """What begins at each position, as values of a type of several bytes; zeros follow the text. Nothing is copied but the text."""
+    padded = np.concatenate([text, np.zeros(np.dtype(kind).itemsize, np.uint8)])
+    return np.ndarray(len(text), kind, padded, strides=(1,))
 
 
 def _sorted_directly(word: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     """Positions ordered by the ``depth`` bytes from there on, word by word while some are tied."""
-    key = word[at]
+    key = word[at].astype(np.uint64)
     order = np.argsort(key)
     at, key = at[order], key[order]
     tied = np.flatnonzero(_in_groups(key[1:] == key[:-1]))
@@ -35,7 +33,7 @@ def _sorted_directly(word: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray
     for offset in range(WORD, depth, WORD):
         if not len(tied):
             break
-        key = word[at[tied] + offset]
+        key = word[at[tied] + offset].astype(np.uint64)
         order = np.argsort(key)
         key = key[order]
         rank = np.cumsum(np.r_[False, key[1:] != key[:-1]], dtype=np.uint64)
@@ -56,7 +54,7 @@ def _in_groups(same_as_next: np.ndarray) -> np.ndarray:
     return np.r_[same_as_next, False] | np.r_[False, same_as_next]
 
 
-def suffix_array(text: np.ndarray, word: np.ndarray, depth: int) -> np.ndarray:
+def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions of ``text`` in the order of the suffixes that begin there."""
     size = len(text)
     if not size:
@@ -66,6 +64,7 @@ def suffix_array(text: np.ndarray, word: np.ndarray, depth: int) -> np.ndarray:
     rises = np.r_[text[ends[:-1]] < text[ends[:-1] + 1], False]
     smaller = np.repeat(rises, ends - starts + 1)  # than the suffix that follows
     into_run = np.arange(size, dtype=np.int32) - np.repeat(starts, ends - starts + 1).astype(np.int32)
+    word = overlapping(np.concatenate([text, np.zeros(depth + WORD, np.uint8)]), ">u8")
     direct = _sorted_directly(word, np.flatnonzero(smaller).astype(np.int32), depth)
     direct_ends = np.cumsum(np.bincount(text[direct], minlength=256))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -91,24 +90,22 @@ def suffix_array(text: np.ndarray, word: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def common_prefixes(word: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes each suffix in ``order`` shares with the next one, ``depth`` at most."""
     shared = np.zeros(max(0, len(order) - 1), np.int32)
-    alike = np.arange(len(shared))
-    for offset in range(0, depth, WORD):
-        apart = word[order[alike] + offset] ^ word[order[alike + 1] + offset]
-        equal = np.zeros(len(alike), np.uint8)  # leading bytes of the word
-        for more in range(WORD):
-            equal += apart < np.uint64(1 << WORD * more)
-        shared[alike] += equal
-        alike = alike[apart == 0]
-    return np.minimum(shared, depth)
-
-
-def gathered(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The given stretches of ``text``, one after another."""
+    begins = overlapping(text, f"V{depth + 1}")
+    for first in range(0, len(shared), COMPARED_AT_ONCE):
+        some = begins[order[first : first + COMPARED_AT_ONCE + 1]].view(np.uint8).reshape(-1, depth + 1)
+        apart = some[1:] != some[:-1]
+        apart[:, depth] = True
+        shared[first : first + COMPARED_AT_ONCE] = apart.argmax(axis=1)
+    return shared
+
+
+def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of the given stretches, one stretch after another."""
     ends = np.cumsum(lengths)
-    return text[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def owned_earlier(pieces: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
@@ -125,13 +122,12 @@ def owned_earlier(pieces: pa.Array, owners: np.ndarray, length: int) -> np.ndarr
     offsets = np.frombuffer(distinct.buffers()[1], np.int32)[distinct.offset : distinct.offset + len(distinct) + 1]
     text = np.frombuffer(distinct.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     lengths = np.diff(offsets)
-    word = words(text, length + WORD)
-    order = suffix_array(text, word, length)
+    order = suffix_array(text, length)
     whole = np.arange(len(text)) + length <= np.repeat(offsets[1:] - offsets[0], lengths)  # inside their piece
     order = order[whole[order]]
-    new = np.r_[True, common_prefixes(word, order, length) < length]
+    new = np.r_[True, common_prefixes(text, order, length) < length]
     owner = np.repeat(least, lengths)[order]
     first = np.empty(len(text), owners.dtype)
     first[order] = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
     strings = lengths[which] - length + 1
-    return gathered(first, (offsets[:-1] - offsets[0])[which], strings) < np.repeat(owners, strings)
+    return first[places((offsets[:-1] - offsets[0])[which], strings)] < np.repeat(owners, strings)

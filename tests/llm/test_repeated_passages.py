@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from paddock.llm.repeated_passages import LAST_ID, without_repeats
-from paddock.llm.suffixes import common_prefixes, owned_earlier, suffix_array, words
+from paddock.llm.suffixes import common_prefixes, owned_earlier, suffix_array
 
 
 def test_suffix_array_and_prefixes_equal_a_plain_sort():
@@ -15,11 +15,10 @@ def test_suffix_array_and_prefixes_equal_a_plain_sort():
     for _ in range(150):
         text = bytes(chance.choice([b"a", b"ab", b"\0ab\xff"][chance.randrange(3)]) for _ in range(chance.randrange(1, 70)))
         numbers = np.frombuffer(text, np.uint8)
-        word = words(numbers, 80)
-        order = suffix_array(numbers, word, 72)
+        order = suffix_array(numbers, 72)
         assert list(order) == sorted(range(len(text)), key=lambda i: text[i:])
         padded = text + bytes(99)
-        for one, two, shared in zip(order, order[1:], common_prefixes(word, order, 10)):
+        for one, two, shared in zip(order, order[1:], common_prefixes(numbers, order, 10)):
             assert shared == next((k for k in range(10) if padded[one + k] != padded[two + k]), 10)
 
 
