@@ -174,27 +174,31 @@ def repeated_runs(texts: DataFrame, size: int, length: int, shard_bytes: int) ->
             step = np.zeros(len(text) + 1, np.int32)
             np.add.at(step, begin, 1)
             np.add.at(step, begin + strings, -1)
-            candidate = np.cumsum(step[:-1]) > 0
-            candidate[shard_bytes::shard_bytes] = False  # where a long text is cut, one string goes on unsorted
-            begin, strings = _stretches(candidate)
+            begin, strings = _stretches(np.cumsum(step[:-1]) > 0)
+            sizes = strings + length - 1
+            side_by_side = np.cumsum(sizes) - sizes
+            starts, counts, hashes = _hash_runs(text[places(begin, sizes)], side_by_side, strings, length)
+            starts += (begin - side_by_side)[np.searchsorted(side_by_side, starts, side="right") - 1]
+            # Only strings whose hash the shard has more than once can be repeated within it.
+            order = np.argsort(hashes, kind="stable")
+            same = hashes[order][1:] == hashes[order][:-1]
+            often = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
+            owner = rows["_id"].to_numpy()[np.searchsorted(offsets, starts[often], side="right") - 1]
+            group = np.cumsum(counts[often] + length - 1) // shard_bytes  # by hash, as ``often`` is
             settled = np.zeros(len(text), bool)
-            owner = rows["_id"].to_numpy()[np.searchsorted(offsets, begin, side="right") - 1]
-            group = np.cumsum(strings + length - 1) // shard_bytes
             for one in np.unique(group):
-                some = group == one
-                settled[places(begin[some], strings[some])] = _repeats(text, begin[some], strings[some], owner[some], length)
+                some = often[group == one]
+                settled[places(starts[some], counts[some])] = _repeats(text, starts[some], counts[some], owner[group == one], length)
+            left = np.zeros(len(text), bool)
+            left[places(starts, counts)] = True
 
             def where(starts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
                 row = np.searchsorted(offsets, starts, side="right") - 1
                 return {"id": rows["_id"].to_numpy()[row], "version": rows["_version"].to_numpy()[row], "start": (starts - offsets[row]).astype(np.int32), "strings": counts.astype(np.int32)}
 
-            begin, strings = _stretches((np.cumsum(step[:-1]) > 0) & ~settled)
-            sizes = strings + length - 1
-            side_by_side = np.cumsum(sizes) - sizes
-            left = text[places(begin, sizes)]
-            at, counts, hashes = _hash_runs(left, side_by_side, strings, length)
-            starts = at + (begin - side_by_side)[np.searchsorted(side_by_side, at, side="right") - 1]
-            yield _packed((hashes % np.uint64(sorted_)).astype(np.int32), where(starts, counts), text, starts, counts + length - 1)
+            begin, strings = _stretches(left & ~settled, starts)
+            hashes = hashes[np.searchsorted(starts, begin, side="right") - 1]
+            yield _packed((hashes % np.uint64(sorted_)).astype(np.int32), where(begin, strings), text, begin, strings + length - 1)
             starts, counts = _stretches(settled)
             found = where(starts, counts)
             yield _packed((found["version"] % sorted_).astype(np.int32), found, text, starts, np.zeros_like(counts))
@@ -244,10 +248,17 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of each run of true values."""
-    edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
-    return edges[::2], edges[1::2] - edges[::2]
+def _stretches(mask: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of true values, which also end at the ``cuts``."""
+    begins, ends = mask.copy(), mask.copy()
+    begins[1:] &= ~mask[:-1]
+    ends[:-1] &= ~mask[1:]
+    if cuts is not None:
+        begins[cuts] = mask[cuts]
+        before = cuts[cuts > 0] - 1
+        ends[before] = mask[before]
+    begins = np.flatnonzero(begins)
+    return begins, np.flatnonzero(ends) + 1 - begins
 
 
 def _repeats(text: np.ndarray, begin: np.ndarray, strings: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
