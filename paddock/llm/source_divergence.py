@@ -9,8 +9,9 @@ Two sources differ by f = floor((p-q)**2 / q), summed over the vocabulary. Terms
 neither has all give one value, and terms that only one has depend on how often it has them.
 So only terms that both have are paired.
 
-The model's vocabulary passes through the driver. Where more than ``MODEL_TERMS`` terms
-occur, the same counts come from grouping terms instead, which no machine has to hold whole.
+The model's vocabulary passes through the driver. Each of its terms is in several documents,
+so it takes at most that fraction of their text. Where all text exceeds ``MODEL_BYTES``, the
+same counts come from grouping terms instead, which no machine has to hold whole.
 
 Defined cases: NULL text, language and source count as ''; a source without terms still
 gets its pairs, and a language without terms gives zeros; an empty table gives no rows.
@@ -31,8 +32,8 @@ from paddock.session import work_dir
 
 #: What stands between terms: all of ASCII but letters.
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Different terms up to which a model is made, rare ones included. Those it keeps take some hundred bytes each on the driver.
-MODEL_TERMS = 8_000_000
+#: Text up to which a model is made.
+MODEL_BYTES = 1 << 30
 #: Terms of a source that its report lists.
 LISTED_TERMS = 200
 SHARE = 1_000_000_000
@@ -42,8 +43,10 @@ GROUP = ["lang", "source"]
 def language_terms(docs: DataFrame) -> DataFrame:
     """Each document's terms, with its language before them: a blank, which no term has, stands between."""
     text, lang, source = (F.coalesce(c, F.lit("")) for c in ("text", "lang", "source"))
-    words = F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN), "")
-    return docs.select(lang.alias("lang"), source.alias("source"), F.transform(words, lambda w: F.concat(lang, F.lit(" "), w)).alias("terms"))
+    words = F.array_remove(F.split(text, BETWEEN), "")
+    # Only A-Z change. Where a word has no other letters, lower() does the same much faster.
+    lower = lambda w: F.when(F.octet_length(w) == F.length(w), F.lower(w)).otherwise(F.translate(w, ascii_uppercase, ascii_lowercase))
+    return docs.select(lang.alias("lang"), source.alias("source"), F.transform(words, lambda w: F.concat(lang, F.lit(" "), lower(w))).alias("terms"))
 
 
 def modelled_counts(terms: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
@@ -79,14 +82,14 @@ def difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def divergences(docs: DataFrame, min_documents: int = 3, model_terms: int = MODEL_TERMS, listed: int = LISTED_TERMS) -> DataFrame:
+def divergences(docs: DataFrame, min_documents: int = 3, model_bytes: int = MODEL_BYTES, listed: int = LISTED_TERMS) -> DataFrame:
     """For each source of each language: how far all others differ from it, and which terms it has more often than the language.
 
     ``part`` is ``pair``, with a source as the item, or ``term``, with a term; ``rank`` counts from the largest value.
     """
     terms = language_terms(docs)
-    distinct = terms.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term", 0.02)).first()[0]
-    vocabulary, counts = (modelled_counts if distinct <= model_terms else grouped_counts)(terms, min_documents)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    vocabulary, counts = (modelled_counts if size <= model_bytes else grouped_counts)(terms, min_documents)
     counts = stored(counts, "source-terms")
     lang_terms = vocabulary.groupBy(F.expr("left(term, length(term) - length(substring_index(term, ' ', -1)) - 1)").alias("lang")).agg(F.count("*").alias("terms"))
     sizes = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
