@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 import uuid
 
 from paddock.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from paddock.plans import analytics, audits, pipeline, reports
+from paddock.plans import analytics, audits, pipeline, publishing, reports, withdrawal
 from paddock.plans import storage_jobs as S
 from paddock.plans.datasets import DATASETS as SPECS
 from paddock.plans.ingest import Warehouse
-from paddock.plans.replay import Replay
+from paddock.plans.replay import DEFAULT_SOURCE, Replay
 from paddock.session import checkpoint_root, work_dir
 from paddock.sources.raw import RawFeed
 from paddock.sources.schemas import DATASETS
@@ -272,14 +272,14 @@ def busiest_drivers_approx(spark: SparkSession, raw_root: str, share: float = 0.
 
 # -- incremental loads into a warehouse -------------------------------------------------
 
-def warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    """A new warehouse folder under the session's shared checkpoint directory."""
-    return Warehouse(spark, work_dir(spark, purpose))
+def warehouse(spark: SparkSession, purpose: str, data_source: str = DEFAULT_SOURCE) -> Warehouse:
+    """A new warehouse folder under the session's shared checkpoint directory; loads stamp rows with ``data_source``."""
+    return Warehouse(spark, work_dir(spark, purpose), data_source)
 
 
 def _load(name: str):
-    def job(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
-        return S.load_table(warehouse(spark, f"ingest-{name}"), RawFeed(spark, raw_root), name, file_date)
+    def job(spark: SparkSession, raw_root: str, file_date: str | None = None, data_source: str = DEFAULT_SOURCE) -> DataFrame:
+        return S.load_table(warehouse(spark, f"ingest-{name}", data_source), RawFeed(spark, raw_root), name, file_date)
 
     job.__name__ = f"ingest_{name}"
     job.__doc__ = f"Load one delivery (default: the last) of {name} into its processed table."
@@ -296,16 +296,13 @@ ingest_lap_times = _load("lap_times")
 ingest_qualifying = _load("qualifying")
 
 
-def ingest_delivery(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+def ingest_delivery(spark: SparkSession, raw_root: str, file_date: str | None = None, data_source: str = DEFAULT_SOURCE) -> DataFrame:
     """Load all eight datasets of one delivery (default: the last) on tables holding earlier ones."""
     feed = RawFeed(spark, raw_root)
-    wh = warehouse(spark, "ingest-delivery")
+    wh = warehouse(spark, "ingest-delivery", data_source)
     dates = pipeline.delivery_dates(feed)
     target = file_date or dates[-1]
-    for name in DATASETS:
-        if SPECS[name].mode == "upsert":
-            S.backfill(wh, feed, name, target)
-    return pipeline.ingest_delivery(wh, feed, target)
+    return S.load_deliveries(wh, feed, target)
 
 
 def run_deliveries(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -316,6 +313,26 @@ def run_deliveries(spark: SparkSession, raw_root: str) -> DataFrame:
     return pipeline.run_deliveries(wh, feed)
 
 
+def withdraw_delivery(spark: SparkSession, raw_root: str, file_date: str | None = None) -> DataFrame:
+    """Take a delivery out of a fully loaded warehouse; the driver standings that change.
+
+    By default it is the delivery, but for the first, with the most results.
+    """
+    wh, feed = warehouse(spark, "withdraw-delivery"), RawFeed(spark, raw_root)
+    pipeline.catch_up(wh, feed, pipeline.delivery_dates(feed))
+    if file_date is None:
+        sizes = feed.table("results").groupBy("file_date").count().orderBy("file_date").collect()[1:]  # one row per delivery
+        file_date = max(sizes, key=lambda r: r["count"])["file_date"]
+    return withdrawal.withdraw_delivery(wh, feed, file_date)
+
+
+def publish_stored_tables(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load every delivery and publish the twelve stored tables by name; their sizes and newest deliveries."""
+    wh, feed = warehouse(spark, "published"), RawFeed(spark, raw_root)
+    pipeline.catch_up(wh, feed, pipeline.delivery_dates(feed))
+    return publishing.published_sizes(wh, publishing.publish_tables(wh))
+
+
 def rebuild_layers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Empty both layers and replay every delivery; row counts per table."""
     return pipeline.rebuild_layers(warehouse(spark, "rebuild-layers"), RawFeed(spark, raw_root), history_at_once=True)

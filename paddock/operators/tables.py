@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, ascending."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Partition directory values under a table path (a file listing)."""
     p, fs = _hadoop_path(spark, path)
@@ -105,6 +111,7 @@ class TableStore:
     spark: SparkSession
     root: str
     blocks: dict = field(default_factory=dict)
+    database: str | None = None  # where tables of this store may be published
     _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
@@ -113,6 +120,8 @@ class TableStore:
     def refresh(self, name: str) -> None:
         """Drop cached file listings of a table after its files changed."""
         self.spark.catalog.refreshByPath(self.path(name))
+        if self.database and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_schema")
@@ -150,11 +159,15 @@ class TableStore:
         pcol, expr = self._part(name)
         return df.withColumn(pcol, expr) if block else df
 
+    def physical_layout(self, name: str) -> tuple[StructType, str | None]:
+        """The columns as stored, with that of blocks where there are any, and the one that names the folders."""
+        schema, _, block = self._layout(name)
+        part = self._part(name)[0]
+        return StructType(schema.fields + [StructField(part, LongType())]) if block else schema, part
+
     def _physical(self, name: str) -> DataFrame:
         """The stored rows with the physical partition column."""
-        schema, partition, block = self._layout(name)
-        full = StructType(schema.fields + [StructField(self._part(name)[0], LongType())]) if block else schema
-        return self.spark.read.schema(full).parquet(self.path(name))
+        return self.spark.read.schema(self.physical_layout(name)[0]).parquet(self.path(name))
 
     def stored(self, name: str) -> DataFrame:
         """The stored rows as files are now, with the physical partition column.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 
 def duplicate_result_keys(results: DataFrame) -> DataFrame:
@@ -89,3 +90,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     of_numbers = F.col("summary").isin("mean", "stddev")
     text = [name for name, kind in df.dtypes if kind == "string"]
     return df.describe().withColumns({c: F.when(~of_numbers, F.col(f"`{c}`")) for c in text})
+
+
+def control_totals(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """One row per column: rows, values present, the sum of numbers and the code points of texts.
+
+    Two copies of a table agree in all of them, so a load can be checked against its source column by column.
+    """
+    measures = []
+    for c in columns:
+        kind = df.schema[c].dataType
+        total = F.sum(F.col(c).cast("double")) if isinstance(kind, NumericType) else F.lit(None).cast("double")
+        characters = F.sum(F.char_length(c)) if isinstance(kind, StringType) else F.lit(None).cast("bigint")
+        measures.append(F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                                 F.count(c).alias("non_null"), total.alias("total"), characters.alias("characters")))
+    return df.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))

@@ -67,8 +67,8 @@ class Warehouse:
     def __post_init__(self) -> None:
         base = self.root.rstrip("/")
         blocks = {"race_id": self.race_block, "result_race_id": self.race_block} if self.race_block else {}
-        self.processed = TableStore(self.spark, f"{base}/processed", blocks)
-        self.presentation = TableStore(self.spark, f"{base}/presentation", blocks)
+        self.processed = TableStore(self.spark, f"{base}/processed", blocks, "processed")
+        self.presentation = TableStore(self.spark, f"{base}/presentation", blocks, "presentation")
         self.staging = TableStore(self.spark, f"{base}/_batches")
 
     def versions(self, name: str) -> VersionedTable:
@@ -221,7 +221,8 @@ def build_standings(wh: Warehouse, file_date: str, kind: str) -> LoadStatus:
         wh.presentation.create(standings, table, partition="race_year")
         n = wh.presentation.read(table).count()
         return LoadStatus(table, file_date, 0, n, "Success", table_rows=n)
-    stats = wh.presentation.replace_partitions(standings, table)
+    # A season that has lost its last race loses its standings too.
+    stats = wh.presentation.replace_listed(standings, table, seasons)
     n = wh.presentation.read(table).count()
     return LoadStatus(table, file_date, 0, stats.rows_written, "Success", table_rows=n)
 

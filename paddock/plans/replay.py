@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.keyed import latest_per_key
+from paddock.operators.keyed import drop_versions, latest_per_key
 from paddock.plans import presentation as P
 from paddock.plans.datasets import DATASETS, clean_batches, stamp
 from paddock.sources.raw import RawFeed, last_delivery
@@ -25,6 +25,22 @@ from paddock.sources.raw import RawFeed, last_delivery
 DEFAULT_SOURCE = "racing-feed"
 
 
+def fact_state_for_races(spec_name: str, raw: DataFrame, races: DataFrame, data_source: str) -> DataFrame:
+    """Processed rows of the given races from every given delivery.
+
+    A delivery rejected for conflicting rows is judged on all of its
+    rows, not only those of the recomputed races.
+    """
+    spec = DATASETS[spec_name]
+    rows = raw.join(races, "raceId", "left_semi")
+    accepted, _ = clean_batches(spec, rows)
+    if spec.batch_rule != "lowest_result":
+        deliveries = rows.select("file_date").distinct()
+        _, rejected = clean_batches(spec, raw.join(deliveries, "file_date", "left_semi"))
+        accepted = drop_versions(accepted, rejected)
+    return stamp(latest_per_key(accepted, spec.keys, "file_date"), spec, data_source)
+
+
 @dataclass
 class Replay:
     """Processed and presentation tables after deliveries up to ``upto``.

@@ -11,23 +11,26 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.operators.versions import VersionedTable
+from paddock.plans.audits import control_totals
 from paddock.plans.backlog import write_processed
 from paddock.plans.datasets import DATASETS, clean_batches, stamp
 from paddock.plans.ingest import Warehouse, ingest_one
+from paddock.plans.pipeline import ingest_delivery
 from paddock.plans.replay import Replay
 from paddock.sources.raw import RawFeed
+from paddock.sources.schemas import DATASETS as DATASET_ORDER
 
 
 def delivery_dates_of(feed: RawFeed, name: str) -> list[str]:
     """Delivery dates holding rows of one dataset, ascending (bounded by the calendar)."""
-    rows = feed.table(name).select("file_date").where(F.col("file_date").isNotNull()).distinct().collect()
-    return sorted(r[0] for r in rows)
+    return feed.dates_of(name)
 
 
 def _pick_date(dates: Sequence[str], file_date: str | None, default_index: int = -1) -> str | None:
@@ -62,6 +65,21 @@ def load_table(wh: Warehouse, feed: RawFeed, name: str, file_date: str | None =
     return wh.processed.read(name)
 
 
+def load_deliveries(wh: Warehouse, feed: RawFeed, file_date: str) -> DataFrame:
+    """Load all eight datasets up to one delivery: earlier ones at once, the delivery itself step by step."""
+    for name in DATASET_ORDER:
+        if DATASETS[name].mode == "upsert":
+            backfill(wh, feed, name, file_date)
+    return ingest_delivery(wh, feed, file_date)
+
+
+def processed_totals(wh: Warehouse) -> DataFrame:
+    """Control totals of every stored column of the processed tables, but for those that stamp the load."""
+    found = [control_totals(wh.processed.read(name), name, [c for c, _ in DATASETS[name].columns])
+             for name in DATASET_ORDER if wh.processed.exists(name)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def cleaned_batch(wh: Warehouse, feed: RawFeed, name: str, file_date: str) -> DataFrame:
     """One delivery cleaned as its load cleans it: deduped, renamed, stamped."""
     spec = DATASETS[name]
@@ -157,7 +175,8 @@ def external_table(spark: SparkSession, table: str, location: str, schema: Struc
 
 def write_partitioned_counts(df: DataFrame, path: str, column: str) -> DataFrame:
     """Replace ``path`` with ``df`` partitioned by ``column``; rows per partition, read back."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    # Static: the session's dynamic mode would keep old partitions that ``df`` doesn't name.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
     df.sparkSession.catalog.refreshByPath(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))

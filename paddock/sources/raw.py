@@ -28,6 +28,10 @@ class RawFeed:
         """All deliveries of one dataset."""
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
+    def dates_of(self, name: str) -> list[str]:
+        """Delivery dates holding rows of one dataset, ascending (bounded by the calendar)."""
+        return sorted(r[0] for r in deliveries(self.table(name)).collect())
+
     def delivery(self, name: str, file_date: str | Column) -> DataFrame:
         """One delivery of one dataset; the filter reaches the Parquet scan."""
         return self.table(name).where(F.col("file_date") == file_date)
@@ -38,6 +42,16 @@ class RawFeed:
         return df if file_date is None else df.where(F.col("file_date") <= F.lit(file_date))
 
 
+@dataclass(frozen=True)
+class FeedWithout(RawFeed):
+    """The raw feed as if one delivery had never come."""
+
+    withdrawn: str = ""
+
+    def table(self, name: str) -> DataFrame:
+        return super().table(name).where(F.col("file_date") != self.withdrawn)
+
+
 def deliveries(df: DataFrame) -> DataFrame:
     """The distinct delivery dates of a raw or processed table."""
     return df.select("file_date").where(F.col("file_date").isNotNull()).distinct()
