@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Race start is the delivery's date and time read together in this pattern.
 RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Minutes, seconds and thousandths of a lap; the text ends there, without a line break.
+LAP_TIME_PATTERN = r"\A([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def full_name(forename: Column | str, surname: Column | str) -> Column:
@@ -35,6 +37,13 @@ def race_timestamp(date: Column | str, time: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(d, F.lit(" "), t), F.lit(RACE_TIMESTAMP_FORMAT))
 
 
+def lap_text_ms(text: Column | str) -> Column:
+    """Milliseconds of a time written ``m:ss.mmm``; NULL for any other text."""
+    t = F.col(text) if isinstance(text, str) else text
+    part = lambda i: F.regexp_extract(t, LAP_TIME_PATTERN, i).try_cast("int").cast("bigint")
+    return part(1) * 60_000 + part(2) * 1_000 + part(3)
+
+
 def position_score(position: Column | str) -> Column:
     """Points of the scored-results table: 11 minus the finishing position."""
     p = F.col(position) if isinstance(position, str) else position

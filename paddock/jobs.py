@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 import uuid
 
 from paddock.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from paddock.plans import analytics, audits, pipeline, publishing, reports, withdrawal
+from paddock.operators.tables import TableStore
+from paddock.plans import analytics, audits, dimension_history, pipeline, publishing, race_pace, reconciliation, reports, withdrawal
 from paddock.plans import storage_jobs as S
 from paddock.plans.datasets import DATASETS as SPECS
 from paddock.plans.ingest import Warehouse
@@ -206,6 +207,22 @@ def lap_position_changes(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.lap_position_changes(replay(spark, raw_root).fact("lap_times"))
 
 
+def stint_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per race, driver and stint between pit stops: length, pace against the field and how it fades."""
+    rp = replay(spark, raw_root)
+    return race_pace.stint_pace(rp.fact("lap_times"), rp.fact("pit_stops"))
+
+
+def race_trace(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every car's elapsed time, place and gaps after each lap."""
+    return race_pace.race_trace(replay(spark, raw_root).fact("lap_times"))
+
+
+def qualifying_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The last qualifying session each driver reached, the time there and the gap to its quickest car."""
+    return race_pace.qualifying_gaps(replay(spark, raw_root).fact("qualifying"))
+
+
 def standings_progression(spark: SparkSession, raw_root: str) -> DataFrame:
     """Driver standings after every race of each season."""
     rp = replay(spark, raw_root)
@@ -235,6 +252,18 @@ def delivery_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return audits.delivery_row_counts({name: feed.table(name) for name in DATASETS})
 
 
+def reconcile_deliveries(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per fact table and delivery: raw rows read, and how many were stored or left out, by reason."""
+    return reconciliation.reconcile(TableStore(spark, work_dir(spark, "left-out-rows")), RawFeed(spark, raw_root))
+
+
+def dimension_versions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every version of each circuit, race, team and driver: when it held and what changed."""
+    store = TableStore(spark, work_dir(spark, "dimension-versions"))
+    dimension_history.store_versions(store, RawFeed(spark, raw_root))
+    return dimension_history.version_log(store)
+
+
 def orphan_results(spark: SparkSession, raw_root: str) -> DataFrame:
     """Processed results the presentation joins would drop, with the missing parts."""
     rp = replay(spark, raw_root)
