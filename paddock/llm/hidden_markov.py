@@ -3,14 +3,16 @@
 Latent states emit symbols: each of the most frequent words is a symbol of its own,
 and all other words share symbols by their ending, within which a word has its
 smoothed share. So the model covers every word, while its tables keep a fixed size.
-Baum-Welch counts are summed over all training texts in every pass; the scaled
-forward recursion then gives the exact likelihood of each whole text.
+States start from clusters of words with like neighbours. Every Baum-Welch pass sums
+its counts over all training texts, until the likelihood settles; the scaled forward
+recursion then gives the exact likelihood of each whole text.
 
 Rare words are looked up by a join, since their number grows with the corpus.
 
 Defined cases: a NULL text counts as empty and has only the end token; an unseen
 word gets half a count; without training texts all words are unseen. Repeated rows
-are scored each on its own; other columns are never read.
+are scored each on its own; very long texts are scored whole; an empty table gives no
+rows; other columns are never read.
 """
 
 from __future__ import annotations
@@ -32,10 +34,12 @@ STATES = 8
 #: Words known to every task, those of them with a symbol of their own, and symbols shared by the rest.
 KNOWN_WORDS, OWN_SYMBOLS, SHARED_SYMBOLS = 300_000, 6_000, 1_000
 SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS
-#: Training texts are cut into stretches of this many tokens; scores are of whole texts.
+#: Training texts are worked on in stretches of this many tokens, side by side; scores are of whole texts.
 STRETCH = 256
-#: Passes over a bounded number of stretches that find a start, and passes over all training texts after it.
-FIRST_PASSES, FIRST_STRETCHES, PASSES = 25, 2_000, 2
+#: Most passes over all training texts, and the relative gain in log-likelihood below which they end.
+PASSES, SETTLED = 4, 0.001
+#: Frequent words, and one place for all others, whose neighbourhood tells words apart before the first pass.
+CONTEXTS = 64
 
 
 def shared_symbol(word: str) -> int:
@@ -67,7 +71,15 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        head = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        # Words of about equal count are known together, or not at all: so few totals tell which to collect.
+        size = F.floor(16 * F.log2("n")).cast("long")
+        least, room = 0, KNOWN_WORDS
+        for at, words in sorted(counts.groupBy(size).count().collect(), reverse=True):  # at most 1,024 rows
+            room -= words
+            if room < 0:
+                least = at + 1
+                break
+        head = counts.where(size >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
         names = head["word"].tolist()
         self.words = {word.encode(): i for i, word in enumerate(names)}
         self.counts = head["n"].to_numpy(float)
@@ -88,6 +100,11 @@ class Vocabulary:
     def _room(self, symbol):
         return self.shared[symbol, 0] + 0.5 * (self.shared[symbol, 1] + 1)
 
+    def symbol_counts(self) -> np.ndarray:
+        """How often each symbol occurs in the training texts."""
+        own = self.symbols < OWN_SYMBOLS
+        return self.shared[:, 0] + np.bincount(self.symbols[own], self.counts[own], SYMBOLS)
+
     def base(self, count):
         """log10 of a word's smoothed share of all tokens."""
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
@@ -107,14 +124,18 @@ class HiddenMarkov:
         share = lambda x: x / x.sum(axis=-1, keepdims=True)
         return cls(share(start + 0.1), share(move + 0.1), share(emit))
 
-    def forward(self, symbols: np.ndarray, lengths: np.ndarray, keep: bool = False):
-        """Scaled forward recursion over rows of symbols, longest row first: log10 likelihoods, and all steps if asked for."""
-        total, steps, scales = np.zeros(len(symbols)), [], []
-        at = self.start * self.emit[:, symbols[:, 0]].T
-        for t in range(symbols.shape[1]):
-            n = int(np.searchsorted(-lengths, -t, side="left"))  # rows longer than t
+    def forward(self, symbols: np.ndarray, lengths: np.ndarray, begins: np.ndarray | None = None, keep: bool = False):
+        """Scaled forward recursion over columns of symbols, longest first: log10 likelihoods, and all steps if asked for.
+
+        Where ``begins`` is false, a column goes on within a text, in whose middle states have their usual shares.
+        """
+        total, steps, scales, emit = np.zeros(symbols.shape[1]), [], [], np.ascontiguousarray(self.emit.T)
+        start = self.start if begins is None else np.where(begins[:, None], self.start, self.usual())
+        at = start * emit[symbols[0]]
+        ends = np.searchsorted(-lengths, -np.arange(len(symbols)), side="left")  # columns longer than t
+        for t, n in enumerate(ends):
             if t:
-                at = (at[:n] @ self.move) * self.emit[:, symbols[:n, t]].T
+                at = (at[:n] @ self.move) * emit[symbols[t, :n]]
             scale = at.sum(axis=1)
             at = at / scale[:, None]
             total[:n] += np.log10(scale)
@@ -123,74 +144,124 @@ class HiddenMarkov:
                 scales.append(scale)
         return (total, steps, scales) if keep else total
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of rows, longest first."""
-        _, steps, scales = self.forward(symbols, lengths, keep=True)
-        move, emit = np.zeros_like(self.move), np.zeros((len(self.start), SYMBOLS))
-        seen, weight = [], []
-        back = np.ones((0, len(self.start)))
-        for t in range(symbols.shape[1] - 1, -1, -1):
-            n = len(steps[t])
-            if t + 1 < len(steps) and len(back):
-                ahead = back * self.emit[:, symbols[: len(back), t + 1]].T / scales[t + 1][:, None]
-                move += self.move * (steps[t][: len(back)].T @ ahead)
+    def usual(self) -> np.ndarray:
+        """Shares of the states far from the start of a text."""
+        return np.linalg.matrix_power(self.move, 1 << 12).mean(axis=0)
+
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Baum-Welch counts of columns, longest first: per state its starts, moves and symbols; then the likelihood, in the last column."""
+        total, steps, scales = self.forward(symbols, lengths, begins, keep=True)
+        states, emit = len(self.start), np.ascontiguousarray(self.emit.T)
+        move, weight = np.zeros_like(self.move), [None] * len(steps)
+        back = np.ones((0, states))
+        for t in range(len(steps) - 1, -1, -1):
+            n, longer = len(steps[t]), len(back)
+            if longer:
+                ahead = back * emit[symbols[t + 1, :longer]] / scales[t + 1][:, None]
+                move += steps[t][:longer].T @ ahead
                 back = ahead @ self.move.T
-            back = np.concatenate([back, np.ones((n - len(back), len(self.start)))])
-            seen.append(symbols[:n, t])
-            weight.append(steps[t] * back)
-        at, w = np.concatenate(seen), np.concatenate(weight)
-        for k in range(len(self.start)):
-            emit[k] = np.bincount(at, w[:, k], SYMBOLS)
-        return weight[-1].sum(axis=0), move, emit
+            back = np.concatenate([back, np.ones((n - longer, states))])
+            weight[t] = steps[t] * back
+        # The first symbol of a column that goes on was counted as the last of the one before.
+        weight[0] = weight[0] * begins[:, None]
+        at, w = np.concatenate([symbols[t, : len(x)] for t, x in enumerate(weight)]), np.concatenate(weight)
+        counts = [np.bincount(at, w[:, k], self.emit.shape[1]) for k in range(states)]
+        return np.column_stack([weight[0].sum(axis=0), self.move * move, np.array(counts), np.full(states, total.sum() / states)])
 
 
-def _rows(sequences: list[np.ndarray], most: int = 400_000):
-    """Sequences as padded rows, longest first, in blocks of a bounded size; with their places."""
+def _columns(sequences: list[np.ndarray], most: int = 400_000):
+    """Sequences as padded columns, longest first, in blocks of a bounded size; with their places."""
     order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
     at = 0
     while at < len(order):
         width = len(sequences[order[at]])
         part = order[at : at + max(1, most // width)]
-        block = np.zeros((len(part), width), np.int64)
+        block = np.zeros((len(part), width), np.uint16)
         for row, i in zip(block, part):
             row[: len(sequences[i])] = sequences[i]
-        yield part, block, np.array([len(sequences[i]) for i in part])
+        yield part, np.ascontiguousarray(block.T), np.array([len(sequences[i]) for i in part])
         at += len(part)
 
 
-def _stretches(blobs) -> list[np.ndarray]:
-    return [s for blob in blobs for whole in [np.frombuffer(blob, np.uint16)] for s in np.split(whole, range(STRETCH, len(whole), STRETCH))]
+def _stretches(blobs) -> tuple[list[np.ndarray], np.ndarray]:
+    """Texts cut into stretches that share one token, so that no move between tokens is lost; and which of them begin a text."""
+    found, begins = [], []
+    for blob in blobs:
+        whole = np.frombuffer(blob, np.uint16)
+        for at in range(0, max(len(whole) - 1, 1), STRETCH):
+            found.append(whole[at : at + STRETCH + 1])
+            begins.append(at == 0)
+    return found, np.array(begins, bool)
 
 
-def _train(encoded: DataFrame) -> HiddenMarkov:
-    training, spark = encoded.where("NOT held_out"), encoded.sparkSession
-    rng = np.random.default_rng(0)
-    first = [r[0] for r in training.orderBy(F.xxhash64("row")).limit(FIRST_STRETCHES).select(F.substring("symbols", 1, 2 * STRETCH)).collect()]
-    whole_texts = rng.integers(0, STATES, len(first))  # a start in which each state has seen other texts
-    emit = np.full((STATES, SYMBOLS), 0.01)
-    for k, blob in zip(whole_texts, first):
-        emit[k] += np.bincount(np.frombuffer(blob, np.uint16), minlength=SYMBOLS)
-    model = HiddenMarkov.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), emit)
-    for _ in range(FIRST_PASSES if first else 0):
-        sums = [model.expected_counts(block, n) for _, block, n in _rows(_stretches(first))]
-        model = HiddenMarkov.from_counts(*(sum(x) for x in zip(*sums)))
+def _neighbours(training: DataFrame) -> np.ndarray:
+    """How often each symbol stands right after, and right before, each of the most frequent words (or any other)."""
+
+    def counted(batches):
+        found = np.zeros(2 * SYMBOLS * CONTEXTS, np.int64)
+        for batch in batches:
+            for blob in batch["symbols"]:
+                symbols = np.frombuffer(blob, np.uint16).astype(np.int64)
+                context = np.minimum(symbols, CONTEXTS - 1)
+                places = np.concatenate([symbols[1:] * 2 * CONTEXTS + context[:-1], (symbols[:-1] * 2 + 1) * CONTEXTS + context[1:]])
+                np.add.at(found, places, 1)
+        place = np.flatnonzero(found)
+        yield pd.DataFrame({"place": place, "n": found[place]})
+
+    counts = training.mapInPandas(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()  # of a fixed size at most
+    found = np.zeros(2 * SYMBOLS * CONTEXTS)
+    found[counts["place"]] = counts["n"]
+    return found.reshape(SYMBOLS, 2 * CONTEXTS)
+
+
+def first_model(neighbours: np.ndarray, symbol_counts: np.ndarray) -> HiddenMarkov:
+    """One state for each cluster of symbols with like neighbours, from which Baum-Welch takes a few passes."""
+    weight = neighbours.sum(axis=1)
+    usual = neighbours.sum(axis=0) / max(weight.sum(), 1)
+    points = np.sqrt((neighbours + 2 * usual) / (weight[:, None] + 2))
+    apart = lambda centre: ((points - centre) ** 2).sum(axis=1)
+    centres = [points[weight.argmax()]]
+    while len(centres) < STATES:
+        centres.append(points[(np.min([apart(c) for c in centres], axis=0) * weight).argmax()])
+    for _ in range(20):
+        state = np.argmin([apart(c) for c in centres], axis=0)
+        for k in range(STATES):
+            if weight[state == k].sum() > 0:
+                centres[k] = np.average(points[state == k], axis=0, weights=weight[state == k])
+    # Moves to the words that are contexts stand for all moves to their state.
+    move, share = np.zeros((STATES, STATES)), np.bincount(state, weight, STATES) / max(weight.sum(), 1)
+    ahead = neighbours[:, CONTEXTS : 2 * CONTEXTS - 1]
+    np.add.at(move, (state[:, None], state[None, : CONTEXTS - 1]), ahead)
+    move = move / np.maximum(move.sum(axis=0), 1) * share
+    move = move + 0.02 * move.sum(axis=1, keepdims=True) + 1e-6
+    leaning = np.where(state == np.arange(STATES)[:, None], 1, 0.05)
+    return HiddenMarkov.from_counts(np.ones(STATES), move / move.sum() * 10_000, leaning * symbol_counts)
+
+
+def _train(encoded: DataFrame, symbol_counts: np.ndarray) -> HiddenMarkov:
+    """Baum-Welch passes over all training texts, until the likelihood settles."""
+    training, spark = encoded.where("NOT held_out").select("symbols"), encoded.sparkSession
+    model, before = first_model(_neighbours(training), symbol_counts), -np.inf
     for _ in range(PASSES):
         shared = spark.sparkContext.broadcast(model)
 
         def expected(batches):
-            start, move, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
+            every = np.zeros((STATES, 2 + STATES + SYMBOLS))
             for batch in batches:
-                for _, block, n in _rows(_stretches(batch["symbols"])):
-                    a, b, c = shared.value.expected_counts(block, n)
-                    start, move, emit = start + a, move + b, emit + c
-            every = np.concatenate([start[:, None], move, emit], axis=1)
+                sequences, begins = _stretches(batch["symbols"])
+                for part, block, n in _columns(sequences):
+                    every += shared.value.expected_counts(block, n, begins[part])
             state, place = np.nonzero(every)
             yield pd.DataFrame({"state": state, "place": place, "n": every[state, place]})
 
-        counts = training.select("symbols").mapInPandas(expected, "state long, place long, n double").groupBy("state", "place").agg(F.sum("n").alias("n")).toPandas()
-        every = np.zeros((STATES, 1 + STATES + SYMBOLS))
+        counts = training.mapInPandas(expected, "state long, place long, n double").groupBy("state", "place").agg(F.sum("n").alias("n")).toPandas()
+        every = np.zeros((STATES, 2 + STATES + SYMBOLS))
         every[counts["state"], counts["place"]] = counts["n"]
-        model = HiddenMarkov.from_counts(every[:, 0], every[:, 1 : 1 + STATES], every[:, 1 + STATES :])
+        model = HiddenMarkov.from_counts(every[:, 0], every[:, 1 : 1 + STATES], every[:, 1 + STATES : -1])
+        likelihood = every[:, -1].sum()
+        if likelihood - before <= SETTLED * abs(likelihood):
+            break
+        before = likelihood
     return model
 
 
@@ -222,12 +293,12 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
         .mapInPandas(encode, "doc_id long, held_out boolean, row long, symbols binary, n_tokens long, n_known long, base double, within double, rare array<string>"),
         "encoded-texts",
     )
-    model = spark.sparkContext.broadcast(_train(encoded))
+    model = spark.sparkContext.broadcast(_train(encoded, vocabulary.value.symbol_counts()))
 
     @F.pandas_udf("double")
     def likelihood(texts: pd.Series) -> pd.Series:
         found = np.zeros(len(texts))
-        for part, block, n in _rows([np.frombuffer(x, np.uint16) for x in texts]):
+        for part, block, n in _columns([np.frombuffer(x, np.uint16) for x in texts]):
             found[part] = model.value.forward(block, n)
         return pd.Series(found)
 
