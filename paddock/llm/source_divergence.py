@@ -1,18 +1,14 @@
 """How the words of each source differ from other sources, and from all, of its language.
 
-A CountVectorizer with a minimum document frequency and no cap on its vocabulary turns
-every document into an exact sparse vector of term counts. Terms carry their language, so
-that one model holds each language's own vocabulary. The vectors' sums for each source and
-language give shares of terms, in whole billionths with one count added to every term.
+Every document becomes an exact sparse vector of term counts. Tasks add the vectors up for
+each source and language, and how many documents hold a term, so that only sums are shuffled.
+Each language keeps the terms of enough documents, whatever their number. The sums give
+shares of terms, in whole billionths with one count added to every term.
 
 Two sources differ by f = floor((p-q)**2 / q), summed over the vocabulary. Terms that
 neither has all give one value, and terms that only one has depend on how often it has them.
 So only terms that both have are paired.
 
-The model's vocabulary passes through the driver. Each of its terms is in several documents,
-so it takes at most that fraction of their text. Where all text exceeds ``MODEL_BYTES``, the
-same counts come from grouping terms instead, which no machine has to hold whole.
-
 Defined cases: NULL text, language and source count as ''; a source without terms still
 gets its pairs, and a language without terms gives zeros; an empty table gives no rows.
 Very long texts are read whole. Only ``text``, ``lang`` and ``source`` are read.
@@ -20,57 +16,66 @@ Very long texts are read whole. Only ``text``, ``lang`` and ``source`` are read.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections import Counter, defaultdict
+from string import ascii_letters
 
-from pyspark.ml.feature import CountVectorizer
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paddock.llm.components import stored
-from paddock.session import work_dir
 
-#: What stands between terms: all of ASCII but letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Text up to which a model is made.
-MODEL_BYTES = 1 << 30
+#: A-Z become small letters; all of ASCII but letters stands between terms.
+LETTERS = bytes(ord(chr(c).lower()) if chr(c) in ascii_letters else 32 for c in range(128)) + bytes(range(128, 256))
+#: Sums that a task holds before it passes them on.
+HELD_SUMS = 500_000
 #: Terms of a source that its report lists.
 LISTED_TERMS = 200
 SHARE = 1_000_000_000
 GROUP = ["lang", "source"]
 
 
-def language_terms(docs: DataFrame) -> DataFrame:
-    """Each document's terms, with its language before them: a blank, which no term has, stands between."""
-    text, lang, source = (F.coalesce(c, F.lit("")) for c in ("text", "lang", "source"))
-    words = F.array_remove(F.split(text, BETWEEN), "")
-    # Only A-Z change. Where a word has no other letters, lower() does the same much faster.
-    lower = lambda w: F.when(F.octet_length(w) == F.length(w), F.lower(w)).otherwise(F.translate(w, ascii_uppercase, ascii_lowercase))
-    return docs.select(lang.alias("lang"), source.alias("source"), F.transform(words, lambda w: F.concat(lang, F.lit(" "), lower(w))).alias("terms"))
-
-
-def modelled_counts(terms: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The kept vocabulary, and how often each source has each of its terms, from the documents' sparse vectors."""
-    spark, vectors, saved = terms.sparkSession, work_dir(terms.sparkSession, "term-vectors"), work_dir(terms.sparkSession, "vocabulary")
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=(1 << 31) - 1).fit(terms)
-    model.transform(terms).select(*GROUP, "counts").write.option("compression", "zstd").parquet(vectors)
-    model.save(saved)
-    vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("place", "term"))
-    # Read as what a sparse vector consists of, so that its entries are columns.
-    sparse = spark.read.schema("lang string, source string, counts struct<indices: array<int>, values: array<double>>").parquet(vectors)
-    entries = sparse.select(*GROUP, F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("entry"))
-    summed = entries.groupBy(*GROUP, F.col("entry.indices").alias("place")).agg(F.sum("entry.values").cast("long").alias("n"))
-    return vocabulary.select("term"), summed.join(vocabulary, "place").select(*GROUP, "term", "n")
-
-
-def grouped_counts(terms: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The same as ``modelled_counts`` for vocabularies of any size."""
-    entry = lambda n, documents: lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(documents).alias("documents"))
-    entries = F.explode(F.concat(F.transform("terms", entry(1, 0)), F.transform(F.array_distinct("terms"), entry(0, 1))))
-    summed = terms.select(*GROUP, entries.alias("entry")).groupBy(*GROUP, "entry.term").agg(F.sum("entry.n").alias("n"), F.sum("entry.documents").alias("documents"))
-    summed = stored(summed, "term-counts")
-    vocabulary = summed.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents).select("term")
-    return vocabulary, summed.join(vocabulary, "term").select(*GROUP, "term", "n")
+def term_vector(text: str) -> Counter[bytes]:
+    """How often a text has each of its terms."""
+    return Counter(text.encode("utf-8", "surrogatepass").translate(LETTERS).split())
+
+
+def _summed_vectors(batches):
+    sums, documents = defaultdict(Counter), defaultdict(Counter)
+
+    def summed():
+        for (lang, source), terms in sums.items():
+            having = documents[lang, source]
+            names = [term.decode("utf-8", "replace") for term in terms]
+            found = pd.DataFrame({"lang": lang, "source": source, "term": names, "n": list(terms.values()), "documents": [having[t] for t in terms]})
+            yield found.astype({"lang": "object", "source": "object", "term": "object", "n": "int64", "documents": "int64"})
+
+    held = 0
+    for batch in batches:
+        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            vector, terms = term_vector(text), sums[lang, source]
+            held -= len(terms)
+            terms.update(vector)
+            documents[lang, source].update(vector.keys())
+            held += len(terms)
+            if held > HELD_SUMS:
+                yield from summed()
+                sums.clear()
+                documents.clear()
+                held = 0
+    yield from summed()
+
+
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """How often each source has each kept term, and its language has (``lang_n``); ``first`` marks one row per term of a language."""
+    sums = docs.mapInPandas(_summed_vectors, "lang string, source string, term string, n long, documents long")
+    of_term = Window.partitionBy("lang", "term")  # at most one row per source
+    # Dealt by what the window needs, the sums are shuffled only once.
+    counts = sums.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = counts.withColumns({
+        "documents": F.sum("documents").over(of_term), "lang_n": F.sum("n").over(of_term), "first": F.min("source").over(of_term) == F.col("source")})
+    return counts.where(F.col("documents") >= min_documents).drop("documents")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -82,24 +87,22 @@ def difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def divergences(docs: DataFrame, min_documents: int = 3, model_bytes: int = MODEL_BYTES, listed: int = LISTED_TERMS) -> DataFrame:
+def divergences(docs: DataFrame, min_documents: int = 3, listed: int = LISTED_TERMS) -> DataFrame:
     """For each source of each language: how far all others differ from it, and which terms it has more often than the language.
 
     ``part`` is ``pair``, with a source as the item, or ``term``, with a term; ``rank`` counts from the largest value.
     """
-    terms = language_terms(docs)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary, counts = (modelled_counts if size <= model_bytes else grouped_counts)(terms, min_documents)
-    counts = stored(counts, "source-terms")
-    lang_terms = vocabulary.groupBy(F.expr("left(term, length(term) - length(substring_index(term, ' ', -1)) - 1)").alias("lang")).agg(F.count("*").alias("terms"))
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*GROUP, "text")])
+    counts = stored(term_counts(docs, min_documents), "source-terms")
+    lang_terms = counts.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
     sizes = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
-    groups = terms.select(*GROUP).distinct().join(sizes, GROUP, "left").join(lang_terms, "lang", "left").na.fill(0, ["total", "terms"])
+    groups = docs.select(*GROUP).distinct().join(sizes, GROUP, "left").join(lang_terms, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     # What a term has that the source lacks; a language without terms needs none.
     groups = stored(groups.withColumn("none", F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)), "source-sizes")
     shares = counts.join(groups, GROUP).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
     by_value = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     ranked = lambda found, part: found.select(*GROUP, F.lit(part).alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
-    return ranked(_pairs(groups, shares), "pair").union(ranked(_typical_terms(groups, shares), "term").where(F.col("rank") <= listed))
+    return ranked(_pairs(groups, shares), "pair").union(ranked(_typical_terms(shares), "term").where(F.col("rank") <= listed))
 
 
 def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
@@ -119,11 +122,10 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     return start.union(has).union(item_has).union(both).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
 
 
-def _typical_terms(groups: DataFrame, shares: DataFrame) -> DataFrame:
-    langs = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
-    whole = shares.groupBy("lang", "term").agg(F.sum("n").alias("n")).join(langs, "lang").select("lang", "term", share(F.col("n"), F.col("total"), F.col("terms")).alias("q"))
-    more = shares.select(*GROUP, "term", "p").join(whole, ["lang", "term"]).where(F.col("p") > F.col("q"))
-    return more.select(*GROUP, F.substring_index("term", " ", -1).alias("item"), difference(F.col("p"), F.col("q")).alias("value"))
+def _typical_terms(shares: DataFrame) -> DataFrame:
+    q = share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
+    more = shares.select(*GROUP, F.col("term").alias("item"), "p", q.alias("q")).where(F.col("p") > F.col("q"))
+    return more.select(*GROUP, "item", difference(F.col("p"), F.col("q")).alias("value"))
 
 
 def source_divergences(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from paddock.llm.source_divergence import divergences
+from paddock.llm import source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -38,20 +38,20 @@ def plain_divergences(rows, min_documents, listed):
     return sorted(found)
 
 
-@pytest.mark.parametrize("model_bytes", [1_000_000, 0])
-def test_divergences_equal_plain_counts(spark, model_bytes):
+@pytest.mark.parametrize("held", [500_000, 3])
+def test_divergences_equal_plain_counts(spark, monkeypatch, held):
+    monkeypatch.setattr(source_divergence, "HELD_SUMS", held)
     # Invented documents: one source holds most, one has no terms, one language has none that is kept.
     chance = random.Random(5)
     words = ["the", "The", "É", "é", "naïve", "a1b", "ß", "𝒳y", "don't", "x_y", "Zebra"] + [f"w{chr(97 + i)}" for i in range(12)]
     rows = [(" ".join(chance.choice(words) for _ in range(chance.randrange(30))), chance.choice(["en", "fr", None]), chance.choice(["big", "big", "big", "two", "thr ee", None])) for _ in range(150)]
     rows += [(None, "en", "silent"), ("", "en", "silent"), ("1 2 3", "fr", "digits"), ("rare word", "x y", "one"), ("other text", "x y", "two"), ("alone", "", "alone")]
     docs = spark.createDataFrame([(i, *r, i, "x") for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string, p long, term string")
-    found = divergences(docs, model_bytes=model_bytes, listed=5)
+    found = source_divergence.divergences(docs, listed=5)
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
     assert sorted(map(tuple, found.collect())) == plain_divergences(rows, 3, 5)
 
 
-@pytest.mark.parametrize("model_bytes", [1_000_000, -1])
-def test_no_rows(spark, model_bytes):
+def test_no_rows(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
-    assert divergences(docs, model_bytes=model_bytes).collect() == []
+    assert source_divergence.divergences(docs).collect() == []
