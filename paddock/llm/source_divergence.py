@@ -80,7 +80,9 @@ def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """1 + floor(1e9 * (n + 1) / (total + terms)), exactly."""
-    return F.call_function("div", (n + 1).cast("decimal(20,0)") * SHARE, (total + terms).cast("decimal(20,0)")) + 1
+    exact = F.call_function("div", (n + 1).cast("decimal(20,0)") * SHARE, (total + terms).cast("decimal(20,0)"))
+    # Long integers hold the product for all but the most frequent terms of huge corpora, and divide much faster.
+    return F.when(n < 9 * SHARE, F.call_function("div", (n + 1) * SHARE, total + terms)).otherwise(exact) + 1
 
 
 def difference(p: Column, q: Column) -> Column:

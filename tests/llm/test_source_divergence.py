@@ -55,3 +55,11 @@ def test_divergences_equal_plain_counts(spark, monkeypatch, held):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert source_divergence.divergences(docs).collect() == []
+
+
+def test_shares_are_exact_beyond_long_products(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(n, n + 12_345, 678) for n in (0, 7, 8_999_999_999, 9_000_000_000, 10**15 + 7)]
+    found = spark.createDataFrame(rows, "n long, total long, terms long").select("n", source_divergence.share(F.col("n"), F.col("total"), F.col("terms")))
+    assert dict(map(tuple, found.collect())) == {n: 1 + 1_000_000_000 * (n + 1) // (total + terms) for n, total, terms in rows}
