@@ -162,3 +162,25 @@ def test_replacing_a_partitioned_table_drops_its_old_partitions(spark, tmp_path)
     assert sorted(r["race_id"] for r in store.read("results").collect()) == [3, 4]
     store.replace(rows(), "results", "race_id")
     assert store.read("results").isEmpty()
+
+
+def test_many_races_share_a_bounded_number_of_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"), folders={"race_id": 4})
+    races = [1, 2, 3, 40, 41, 42, 43, 9_000_000]  # with gaps
+    table = lambda ids, points: spark.createDataFrame([(r, points) for r in ids], "race_id long, points double")
+    store.create(table(races[:3], 1.0), "few", "race_id")
+    assert list_partitions(spark, store.path("few"), "race_id") == ["1", "2", "3"]
+    store.create(table(races, 1.0), "many", "race_id")
+    assert len(list_partitions(spark, store.path("many"), "race_id_block")) <= 4
+    # Race 3 is listed but has no new row, and the last race's folder loses its only row.
+    store.replace_listed(table([2], 5.0), "many", table([2, 3, 9_000_000], 0.0))
+    assert sorted(map(tuple, store.read("many").collect())) == [(1, 1.0), (2, 5.0), (40, 1.0), (41, 1.0), (42, 1.0), (43, 1.0)]
+
+
+def test_an_emptied_table_takes_a_layout_that_suits_its_new_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"), folders={"race_id": 4})
+    table = lambda n: spark.range(n).selectExpr("id AS race_id", "1.0D AS points")
+    store.create(table(0), "results", "race_id")
+    store.upsert(table(50), "results", ["race_id"], "race_id")
+    assert store.read("results").count() == 50
+    assert len(list_partitions(spark, store.path("results"), "race_id_block")) <= 4
