@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from paddock.operators.versions import VersionedTable
 from paddock.plans.audits import control_totals
-from paddock.plans.backlog import write_processed
+from paddock.plans.backlog import write_processed, write_results_versions
 from paddock.plans.datasets import DATASETS, clean_batches, stamp
 from paddock.plans.ingest import Warehouse, ingest_one
 from paddock.plans.pipeline import ingest_delivery
@@ -121,8 +121,15 @@ def delete_top_ten(wh: Warehouse, feed: RawFeed) -> DataFrame:
 
 
 def versioned_results(wh: Warehouse, feed: RawFeed) -> VersionedTable:
-    """Apply every results delivery in order, recording one version per delivery."""
-    for d in delivery_dates_of(feed, "results"):
+    """The results after every delivery, with one version recorded per delivery.
+
+    Earlier deliveries and their versions are written at once; the last delivery is loaded as a new version.
+    """
+    dates = delivery_dates_of(feed, "results")
+    if dates[:-1]:
+        backfill(wh, feed, "results", dates[-1])
+        write_results_versions(wh, Replay(feed, upto=dates[-2], data_source=wh.data_source, now=wh.now))
+    for d in dates[-1:]:
         ingest_one(wh, feed, "results", d)
     return wh.versions("results")
 
