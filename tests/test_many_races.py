@@ -63,3 +63,7 @@ def loaded_in_few_folders(wh, feed, name):
 
 def test_results(wh, feed):
     assert loaded_in_few_folders(wh, feed, "results")
+
+
+def test_qualifying(wh, feed):
+    assert loaded_in_few_folders(wh, feed, "qualifying")
