@@ -67,3 +67,7 @@ def test_results(wh, feed):
 
 def test_qualifying(wh, feed):
     assert loaded_in_few_folders(wh, feed, "qualifying")
+
+
+def test_pit_stops(wh, feed):
+    assert loaded_in_few_folders(wh, feed, "pit_stops")
