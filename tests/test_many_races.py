@@ -71,3 +71,7 @@ def test_qualifying(wh, feed):
 
 def test_pit_stops(wh, feed):
     assert loaded_in_few_folders(wh, feed, "pit_stops")
+
+
+def test_lap_times(wh, feed):
+    assert loaded_in_few_folders(wh, feed, "lap_times")
