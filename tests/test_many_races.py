@@ -80,3 +80,8 @@ def test_lap_times(wh, feed):
 def test_reloading_a_race_keeps_the_others_of_its_folder(wh, feed):
     rows = results_in_few_folders(wh, storage_jobs.replace_results_by_race(wh, feed))
     assert set(rows) == set(range(1, RACES)) | {RACES + 1}
+
+
+def test_overwriting_a_race_keeps_the_others_of_its_folder(wh, feed):
+    rows = results_in_few_folders(wh, storage_jobs.replace_results_by_race(wh, feed, by_partition=True))
+    assert set(rows) == set(range(1, RACES)) | {RACES + 1}
