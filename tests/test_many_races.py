@@ -85,3 +85,9 @@ def test_reloading_a_race_keeps_the_others_of_its_folder(wh, feed):
 def test_overwriting_a_race_keeps_the_others_of_its_folder(wh, feed):
     rows = results_in_few_folders(wh, storage_jobs.replace_results_by_race(wh, feed, by_partition=True))
     assert set(rows) == set(range(1, RACES)) | {RACES + 1}
+
+
+def test_rescoring_changes_only_the_top_ten(wh, feed):
+    rows = results_in_few_folders(wh, storage_jobs.rescore_top_ten(wh, feed))
+    assert len(rows) == RACES + 1
+    assert all(points == (11 - position if position and position <= 10 else 0) for position, points in rows.values())
