@@ -91,3 +91,8 @@ def test_rescoring_changes_only_the_top_ten(wh, feed):
     rows = results_in_few_folders(wh, storage_jobs.rescore_top_ten(wh, feed))
     assert len(rows) == RACES + 1
     assert all(points == (11 - position if position and position <= 10 else 0) for position, points in rows.values())
+
+
+def test_deleting_the_top_ten_keeps_all_others(wh, feed):
+    rows = results_in_few_folders(wh, storage_jobs.delete_top_ten(wh, feed))
+    assert set(rows) == {i for i in range(1, RACES + 2) if not 1 <= i % 20 <= 10}
