@@ -96,3 +96,9 @@ def test_rescoring_changes_only_the_top_ten(wh, feed):
 def test_deleting_the_top_ten_keeps_all_others(wh, feed):
     rows = results_in_few_folders(wh, storage_jobs.delete_top_ten(wh, feed))
     assert set(rows) == {i for i in range(1, RACES + 2) if not 1 <= i % 20 <= 10}
+
+
+def test_history_lists_every_delivery(wh, feed):
+    history = storage_jobs.results_history(wh, feed).orderBy("version").collect()
+    assert [(r.file_date, r.rows_inserted, r.rows_updated) for r in history] == [(FIRST, RACES, 0), (LAST, 1, 0)]
+    assert folders(wh.processed, "results") <= FOLDERS
