@@ -102,3 +102,8 @@ def test_history_lists_every_delivery(wh, feed):
     history = storage_jobs.results_history(wh, feed).orderBy("version").collect()
     assert [(r.file_date, r.rows_inserted, r.rows_updated) for r in history] == [(FIRST, RACES, 0), (LAST, 1, 0)]
     assert folders(wh.processed, "results") <= FOLDERS
+
+
+def test_an_earlier_version_lacks_later_results(wh, feed):
+    rows = results_in_few_folders(wh, storage_jobs.results_as_of_version(wh, feed, 0))
+    assert set(rows) == set(range(1, RACES + 1))
