@@ -107,3 +107,11 @@ def test_history_lists_every_delivery(wh, feed):
 def test_an_earlier_version_lacks_later_results(wh, feed):
     rows = results_in_few_folders(wh, storage_jobs.results_as_of_version(wh, feed, 0))
     assert set(rows) == set(range(1, RACES + 1))
+
+
+def test_every_table_by_race_has_few_folders_after_all_deliveries(wh, feed):
+    pipeline.catch_up(wh, feed, [FIRST])
+    sizes = {(r.file_date, r.table_name): r.row_count for r in pipeline.run_deliveries(wh, feed).collect()}
+    assert sizes[FIRST, "race_results"] == RACES and sizes[LAST, "race_results"] == RACES + 1
+    assert folders(wh.presentation, "race_results") <= FOLDERS
+    assert all(folders(wh.processed, n) <= FOLDERS for n in ("results", "pit_stops", "lap_times", "qualifying"))
