@@ -115,3 +115,9 @@ def test_every_table_by_race_has_few_folders_after_all_deliveries(wh, feed):
     assert sizes[FIRST, "race_results"] == RACES and sizes[LAST, "race_results"] == RACES + 1
     assert folders(wh.presentation, "race_results") <= FOLDERS
     assert all(folders(wh.processed, n) <= FOLDERS for n in ("results", "pit_stops", "lap_times", "qualifying"))
+
+
+def test_rebuilding_both_layers_keeps_few_folders(wh, feed):
+    sizes = {r.table_name: r.row_count for r in pipeline.rebuild_layers(wh, feed, history_at_once=True).collect()}
+    assert sizes["lap_times"] == sizes["race_results"] == RACES + 1
+    assert 1 < folders(wh.processed, "lap_times") <= FOLDERS and 1 < folders(wh.presentation, "race_results") <= FOLDERS
