@@ -1,9 +1,11 @@
 """Loading a long history reads, sorts and joins its rows no more often than it must."""
 
+from paddock.plans import pipeline
+from paddock.plans import presentation as P
 from paddock.plans.replay import Replay
-from tests.test_many_races import feed
+from tests.test_many_races import FIRST, LAST, feed, wh
 
-__all__ = ["feed"]
+__all__ = ["feed", "wh"]
 
 
 def plan(df):
@@ -12,3 +14,10 @@ def plan(df):
 
 def test_laps_are_sorted_once_to_find_conflicts_and_once_to_pick_rows(feed):
     assert plan(Replay(feed).fact("lap_times")).count("Sort [") == 2
+
+
+def test_catching_up_joins_results_with_their_dimensions_once(wh, feed, monkeypatch):
+    joins, enrich = [], P.enrich_results
+    monkeypatch.setattr(P, "enrich_results", lambda *tables: joins.append(1) or enrich(*tables))
+    pipeline.catch_up(wh, feed, [FIRST, LAST])
+    assert len(joins) == 1 and wh.presentation.read("race_results").count() > 0
