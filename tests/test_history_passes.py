@@ -1,6 +1,6 @@
 """Loading a long history reads, sorts and joins its rows no more often than it must."""
 
-from paddock.plans import pipeline
+from paddock.plans import pipeline, withdrawal
 from paddock.plans import presentation as P
 from paddock.plans.replay import Replay
 from tests.test_many_races import FIRST, LAST, feed, wh
@@ -21,3 +21,11 @@ def test_catching_up_joins_results_with_their_dimensions_once(wh, feed, monkeypa
     monkeypatch.setattr(P, "enrich_results", lambda *tables: joins.append(1) or enrich(*tables))
     pipeline.catch_up(wh, feed, [FIRST, LAST])
     assert len(joins) == 1 and wh.presentation.read("race_results").count() > 0
+
+
+def test_a_withdrawal_judges_deliveries_by_stored_joined_results(wh, feed, monkeypatch):
+    pipeline.catch_up(wh, feed, [FIRST, LAST])
+    judged, split = [], P.race_results_batches
+    monkeypatch.setattr(P, "race_results_batches", lambda rows: judged.append(plan(rows)) or split(rows))
+    withdrawal.withdraw_delivery(wh, feed, LAST)
+    assert judged and all("Join" not in p for p in judged)
